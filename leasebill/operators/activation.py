@@ -24,7 +24,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from leasebill.functions.dates import lit_ntz, month_start
+from leasebill.functions.dates import hour_start, lit_ntz, month_start
 from leasebill.functions.money import money, months_covered, zero_money
 from leasebill.policy import DEFAULT_POLICY, Policy
 
@@ -172,3 +172,40 @@ def late_payment_restatement(first: DataFrame, final: DataFrame) -> DataFrame:
             .withColumn("first_seen", F.coalesce("first_seen", F.lit(False)))
             .select("customer_id", "payment_hour", "first_seen", "first_light_start_date", "first_light_end_date",
                     "light_start_date", "light_end_date", "days_of_light", "activates"))
+
+
+def first_view_coverage(ledger: DataFrame, terms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Coverage of every customer hour as the hourly job first saw it: from
+    the valid payments that had reached the source table before the hour
+    closed.
+
+    A payment counts for hour h when both its payment time and its arrival
+    are before h + 1 hour, i.e. when the clock hour of the later of the two
+    (its "effective hour") is at most h. The first-view running total is
+    then a running sum ordered by effective hour, read at each hour as an
+    as-of lookup: one bounded window per customer, no pairs of hours."""
+    rows = (ledger.select("customer_id", "paid_at", "amount",
+                          hour_start(F.col("paid_at")).alias("payment_hour"),
+                          hour_start(F.greatest("paid_at", "ingested_at")).alias("_effective")))
+    on_time = (rows.where(F.col("_effective") == F.col("payment_hour"))
+               .groupBy("customer_id", "payment_hour")
+               .agg(F.sum("amount").alias("_on_time"), F.max("paid_at").alias("last_payment_date"))
+               .withColumn("_kind", F.lit(1)).withColumn("_amount", F.lit(0).cast("decimal(18,2)"))
+               .withColumn("_at", F.col("payment_hour")))
+    arrivals = (rows.groupBy("customer_id", F.col("_effective").alias("_at")).agg(F.sum("amount").alias("_amount"))
+                .withColumn("_kind", F.lit(0)))
+    w = (Window.partitionBy("customer_id").orderBy("_at", "_kind")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    seen = (on_time.unionByName(arrivals, allowMissingColumns=True)
+            .withColumn("cumulative_paid_so_far", money(F.sum("_amount").over(w)))
+            .where(F.col("_kind") == 1)
+            .withColumn("cumulative_paid_before", money(F.col("cumulative_paid_so_far") - F.col("_on_time")))
+            .select("customer_id", "payment_hour", "last_payment_date", "cumulative_paid_so_far",
+                    "cumulative_paid_before"))
+    t = terms.select("customer_id", "first_billable_amount", "monthly_emi", "unlock_price",
+                     "free_days_end", "first_billable_month_start")
+    return (seen.join(t, "customer_id")
+            .withColumn("months_covered_before", months_covered(
+                F.col("cumulative_paid_before"), F.col("first_billable_amount"), F.col("monthly_emi"), policy))
+            .withColumn("months_covered_after", months_covered(
+                F.col("cumulative_paid_so_far"), F.col("first_billable_amount"), F.col("monthly_emi"), policy)))

@@ -10,18 +10,23 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from leasebill.functions.contact import email_clean, phone_e164
 from leasebill.functions.dates import lit_date, lit_ntz
 from leasebill.functions.money import months_covered
 from leasebill.operators import activation, asof, calendar, devices, dues, grace, ledger, lifecycle
-from leasebill.operators import outbox, statements
+from leasebill.operators import outbox, reports, statements
 from leasebill.operators.pricing import price_lookup as _price_lookup
+from leasebill.operators.pricing import with_plans
 from leasebill.plans.book import Book
+from leasebill import schemas
 from leasebill.policy import DEFAULT_POLICY
+from leasebill.session import run_dir
 from leasebill.sources import ingest
+from leasebill.sources.sinks import append_new
+from leasebill.sources.tables_store import VersionedTable
 
 # The standard schedule: the monthly close runs on RUN_DATE and looks back
 # over the previous month; scheduled message jobs cover the half year before.
@@ -267,3 +272,278 @@ def lifecycle_messages(spark: SparkSession, root: str, first: dt.date = HALF_YEA
 def message_outbox(spark: SparkSession, root: str, first: dt.date = MONTH_FIRST,
                    last: dt.date = MONTH_LAST) -> DataFrame:
     return outbox.message_outbox(Book(spark, root), first, last)
+
+
+# ---------------------------------------------------------------- ingestion jobs
+
+def contract_ingest(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Load contracts into the contract table (upsert by customer_id), with
+    unusable rows in a quarantine, and return the table. The load runs twice;
+    the second finds nothing to change."""
+    base = table_dir or run_dir(spark, "contract_ingest")
+    b = Book(spark, root)
+    usable = b.contracts.select(*ingest.CONTRACT_COLUMNS)
+    table = VersionedTable(spark, f"{base}/contracts", usable.schema, ["customer_id"])
+    for _ in range(2):
+        table.upsert(usable)
+        append_new(ingest.contract_quarantine(b.raw_contracts, b.price_plans), f"{base}/contract_quarantine",
+                   ["customer_id", "reason"])
+    return table.current()
+
+
+def payment_ingest(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
+    """Merge the payment deliveries into the ledger (by payment_id) and the
+    quarantine, twice over the same files, and return the ledger."""
+    base = table_dir or run_dir(spark, "payment_ingest")
+    b = Book(spark, root)
+    for _ in range(2):
+        append_new(b.ledger, f"{base}/ledger", ["payment_id"])
+        append_new(ingest.payment_quarantine(b.payments, b.ids), f"{base}/payment_quarantine", ["payment_id"])
+    return spark.read.schema(schemas.PAYMENTS).parquet(f"{base}/ledger")
+
+
+def write_outbox(spark: SparkSession, root: str, table_dir: str | None = None,
+                 runs: tuple = ((dt.date(2026, 6, 1), dt.date(2026, 6, 15)),
+                                (dt.date(2026, 6, 10), dt.date(2026, 6, 30)),
+                                (dt.date(2026, 6, 1), dt.date(2026, 6, 15)))) -> DataFrame:
+    """Write the outbox for several (overlapping, repeated) date ranges and
+    return its content: a key already written is never written again."""
+    base = table_dir or run_dir(spark, "write_outbox")
+    b = Book(spark, root)
+    for first, last in runs:
+        append_new(outbox.message_outbox(b, first, last), f"{base}/outbox", outbox.OUTBOX_KEY)
+    return spark.read.schema(schemas.OUTBOX).parquet(f"{base}/outbox")
+
+
+def unsent_messages(spark: SparkSession, root: str, first: dt.date = MONTH_FIRST,
+                    last: dt.date = MONTH_LAST) -> DataFrame:
+    b = Book(spark, root)
+    return outbox.unsent_messages(outbox.message_outbox(b, first, last), b.sources.message_log())
+
+
+# ---------------------------------------------------------------- devices and messages
+
+def device_payloads(spark: SparkSession, root: str) -> DataFrame:
+    b = Book(spark, root)
+    assigned = devices.device_assignment(b.sources.devices(), TRIGGER_HOURS[1].date())
+    return activation.device_payloads(payment_trigger(spark, root), grace_trigger(spark, root), assigned)
+
+
+def activation_reconciliation(spark: SparkSession, root: str, first: dt.datetime = dt.datetime(2026, 6, 1),
+                              last: dt.datetime = dt.datetime(2026, 7, 1)) -> DataFrame:
+    b = Book(spark, root)
+    acts = (activation.light_windows(b.coverage)
+            .where(F.col("activates") & (F.col("payment_hour") >= lit_ntz(first)) & (F.col("payment_hour") < lit_ntz(last)))
+            .select("customer_id", "payment_hour", "light_start_date", "light_end_date"))
+    return activation.activation_reconciliation(acts, b.sources.device_acks())
+
+
+def late_payment_restatement(spark: SparkSession, root: str) -> DataFrame:
+    b = Book(spark, root)
+    first = activation.light_windows(activation.first_view_coverage(b.ledger, b.terms))
+    final = activation.light_windows(b.coverage).select(*activation.LIGHT_WINDOW_COLUMNS)
+    return activation.late_payment_restatement(first, final)
+
+
+def grace_gap_cases(spark: SparkSession, root: str) -> DataFrame:
+    b = Book(spark, root)
+    w = activation.light_windows(b.coverage).where((F.col("start_case") == 4) & ~F.col("activates"))
+    w = w.withColumn("covering_month_start", F.add_months("first_billable_month_start", F.col("months_covered_before")))
+    flags = (grace.grace_flags(b.terms, b.daily, EARLIEST, RUN_DATE)
+             .where(F.col("payment_made_before_5th"))
+             .select("customer_id", F.col("billing_month_start").alias("covering_month_start")))
+    return (w.join(flags, ["customer_id", "covering_month_start"], "left_semi")
+            .select("customer_id", "payment_hour", "covering_month_start", "light_start_date", "light_end_date"))
+
+
+def message_delivery_stats(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.message_delivery_stats(Book(spark, root).sources.message_log())
+
+
+def resend_failed_messages(spark: SparkSession, root: str) -> DataFrame:
+    return outbox.resend_failed_messages(Book(spark, root).sources.message_log())
+
+
+def ack_failure_summary(spark: SparkSession, root: str) -> DataFrame:
+    return devices.ack_failure_summary(Book(spark, root).sources.device_acks())
+
+
+# ---------------------------------------------------------------- reports
+
+def _with_missed(b: Book, run_date: dt.date) -> DataFrame:
+    snap = _snapshot(b, run_date)
+    missed = dues.first_missed_month(snap, run_date).select("customer_id", "first_missed_month", "days_overdue")
+    return snap.join(missed, "customer_id", "left")
+
+
+def portfolio_at_risk(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    return reports.portfolio_at_risk(_with_missed(Book(spark, root), run_date), run_date)
+
+
+def collection_rate(spark: SparkSession, root: str, first: dt.date = dt.date(2022, 1, 1),
+                    last: dt.date = MONTH_FIRST) -> DataFrame:
+    b = Book(spark, root)
+    return reports.collection_rate(spark, b.calendar(last), b.daily, first, last)
+
+
+def daily_collections(spark: SparkSession, root: str) -> DataFrame:
+    return reports.daily_collections(Book(spark, root).ledger)
+
+
+def cohort_repayment(spark: SparkSession, root: str, last_month: dt.date = MONTH_FIRST) -> DataFrame:
+    b = Book(spark, root)
+    return reports.cohort_repayment(spark, b.terms, b.daily, last_month)
+
+
+def customer_statement(spark: SparkSession, root: str, last_month: dt.date = MONTH_FIRST) -> DataFrame:
+    b = Book(spark, root)
+    return reports.customer_statement(b.calendar(last_month), b.ledger, last_month)
+
+
+def payment_allocation(spark: SparkSession, root: str, through: dt.date = RUN_DATE) -> DataFrame:
+    b = Book(spark, root)
+    return reports.payment_allocation(b.terms, b.ledger, through)
+
+
+def entitlement_windows(b: Book, open_end: dt.date, grace_first: dt.date = dt.date(2022, 1, 1),
+                        grace_last: dt.date = RUN_DATE) -> DataFrame:
+    """Every window a device was entitled to light: the free period, payment
+    activations (open-ended ones cut at ``open_end``) and grace windows."""
+    free = b.terms.select("customer_id", F.col("registration_date").alias("start"), F.col("free_days_end").alias("end"))
+    acts = (activation.light_windows(b.coverage).where(F.col("activates"))
+            .select("customer_id", F.col("light_start_date").alias("start"),
+                    F.coalesce("light_end_date", lit_date(open_end)).alias("end")))
+    g = (grace.payment_grace(b.terms, b.daily, grace_first, grace_last)
+         .unionByName(grace.monthly_grace(grace.grace_flags(b.terms, b.daily, grace_first, grace_last)))
+         .unionByName(grace.rolled_days(b.terms, EARLIEST, dt.date(9999, 12, 31)))
+         .where(F.col("grace_month").between(lit_date(grace_first), lit_date(grace_last)))
+         .select("customer_id", F.col("light_start_date").alias("start"), F.col("light_end_date").alias("end")))
+    return free.unionByName(acts).unionByName(g)
+
+
+def light_days_by_month(spark: SparkSession, root: str, first: dt.date = HALF_YEAR_FIRST,
+                        last: dt.date = MONTH_FIRST) -> DataFrame:
+    b = Book(spark, root)
+    return reports.lit_days_by_month(b.ids, entitlement_windows(b, MONTH_LAST), first, last)
+
+
+def dark_devices(spark: SparkSession, root: str, on: dt.date = MONTH_LAST, run_date: dt.date = RUN_DATE) -> DataFrame:
+    b = Book(spark, root)
+    wins = entitlement_windows(b, MONTH_LAST)
+    d = lit_date(on)
+    lit_on = wins.where((F.col("start") <= d) & (F.col("end") >= d)).select("customer_id").distinct()
+    last_lit = (wins.where(F.col("start") < d)
+                .groupBy("customer_id").agg(F.max(F.least("end", F.date_sub(d, 1))).alias("last_lit_date")))
+    snap = _snapshot(b, run_date)
+    assigned = devices.device_assignment(b.sources.devices(), run_date)
+    return (snap.where((F.col("free_days_end") < d) & (F.col("paid") < F.col("unlock_price")))
+            .join(lit_on, "customer_id", "left_anti")
+            .join(last_lit, "customer_id", "left")
+            .join(assigned.select("customer_id", "device_serial"), "customer_id", "left")
+            .select("customer_id", "last_lit_date", "outstanding_dues", "device_serial"))
+
+
+def recovery_queue(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    b = Book(spark, root)
+    missed = dues.first_missed_month(_snapshot(b, run_date), run_date)
+    rec = dues.bad_actors(missed).where(F.col("tier") == "RECOVERY")
+    assigned = devices.device_assignment(b.sources.devices(), run_date)
+    return (rec.join(assigned.select("customer_id", "device_serial"), "customer_id", "left")
+            .select("customer_id", "account_number", "owner_name", phone_e164(F.col("phone_number")).alias("phone_e164"),
+                    "county", "device_serial", "outstanding_dues", "first_missed_month", "days_overdue",
+                    F.col("balance").alias("balance_due")))
+
+
+def dues_history(spark: SparkSession, root: str, first: dt.date = dt.date(2025, 7, 31),
+                 last: dt.date = MONTH_LAST) -> DataFrame:
+    b = Book(spark, root)
+    ends = F.sequence(lit_date(first.replace(day=1)), lit_date(last.replace(day=1)), F.expr("INTERVAL 1 MONTH"))
+    probes = (b.terms.withColumn("as_of_date", F.explode(ends))
+              .withColumn("as_of_date", F.last_day("as_of_date"))
+              .where(F.col("registration_date") <= F.col("as_of_date"))
+              .withColumn("probe_date", F.date_add("as_of_date", 1)))
+    probed = asof.paid_before(probes, b.daily)
+    return (dues.with_dues_at(probed, "as_of_date", "paid")
+            .select("customer_id", "as_of_date", "paid", "months_billed", "outstanding_dues"))
+
+
+def arrears_roll_rate(spark: SparkSession, root: str) -> DataFrame:
+    hist = dues_history(spark, root)
+    bucket = (F.when(F.col("outstanding_dues") >= 3, "3+").otherwise(F.col("outstanding_dues").cast("string")))
+    w = Window.partitionBy("customer_id").orderBy("as_of_date")
+    pairs = (hist.withColumn("to_bucket", bucket)
+             .withColumn("from_bucket", F.lag("to_bucket").over(w))
+             .withColumn("_prev", F.lag("as_of_date").over(w))
+             .where(F.col("_prev") == F.last_day(F.add_months("as_of_date", -1))))
+    counts = pairs.groupBy("as_of_date", "from_bucket", "to_bucket").agg(F.count(F.lit(1)).alias("contracts"))
+    wf = Window.partitionBy("as_of_date", "from_bucket")
+    return counts.withColumn("share", F.col("contracts").cast("double") / F.sum("contracts").over(wf).cast("double"))
+
+
+def days_late_by_month(spark: SparkSession, root: str, last_month: dt.date = dt.date(2026, 12, 1)) -> DataFrame:
+    return reports.days_late_by_month(Book(spark, root).coverage, last_month)
+
+
+def top_arrears(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE, n: int = 100) -> DataFrame:
+    snap = _snapshot(Book(spark, root), run_date).where(F.col("balance") > 0)
+    return (reports.top_by(snap, "product", [F.col("balance").desc(), F.col("customer_id")], n)
+            .select("product", "rank", "customer_id", "balance", "outstanding_dues"))
+
+
+def customer_360(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    b = Book(spark, root)
+    snap = _snapshot(b, run_date)
+    totals = ledger.with_totals(b.ids, b.totals)
+    covered = months_covered(F.col("total_paid"), F.col("first_billable_amount"), F.col("monthly_emi"))
+    last_msg = b.sources.message_log().groupBy("customer_id").agg(F.max("sent_at").alias("last_message_at"))
+    assigned = devices.device_assignment(b.sources.devices(), run_date)
+    return (snap.join(totals.select("customer_id", "total_paid", "last_paid_at"), "customer_id", "left")
+            .join(assigned.select("customer_id", "device_serial"), "customer_id", "left")
+            .join(last_msg, "customer_id", "left")
+            .select("customer_id", "product", "registration_date", "free_days_end", "first_billable_month_start",
+                    "paid", "outstanding_dues", "balance",
+                    ledger.credit_after(F.col("total_paid"), covered, F.col("first_billable_amount"),
+                                        F.col("monthly_emi")).alias("credit"),
+                    (F.col("total_paid") >= F.col("unlock_price")).alias("is_unlocked"),
+                    "last_paid_at", "device_serial", phone_e164(F.col("phone_number")).alias("phone_e164"),
+                    "last_message_at"))
+
+
+def remaining_term(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    return reports.remaining_term(_snapshot(Book(spark, root), run_date), run_date)
+
+
+def grace_usage_by_month(spark: SparkSession, root: str, first: dt.date = HALF_YEAR_FIRST,
+                         last: dt.date = RUN_DATE) -> DataFrame:
+    b = Book(spark, root)
+    rows = (grace.payment_grace(b.terms, b.daily, first, last)
+            .unionByName(grace.monthly_grace(grace.grace_flags(b.terms, b.daily, first, last)))
+            .unionByName(grace.rolled_days(b.terms, EARLIEST, dt.date(9999, 12, 31))
+                         .where(F.col("grace_month").between(lit_date(first), lit_date(last)))))
+    return grace.grace_usage_by_month(rows)
+
+
+def payment_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    b = Book(spark, root)
+    return reports.payment_amount_quantiles(b.ledger, b.contracts)
+
+
+def distinct_payers_approx(spark: SparkSession, root: str) -> DataFrame:
+    b = Book(spark, root)
+    return reports.distinct_payers_approx(b.ledger, b.contracts)
+
+
+def ingestion_lag_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return reports.ingestion_lag_quantiles(Book(spark, root).payments)
+
+
+def multi_year_charges(spark: SparkSession, root: str, through: dt.date = RUN_DATE) -> DataFrame:
+    b = Book(spark, root)
+    cal = calendar.billing_calendar(with_plans(b.terms, b.price_plans).drop("product_code"), through)
+    return reports.multi_year_charges(cal)
+
+
+def multi_year_dues(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE) -> DataFrame:
+    b = Book(spark, root)
+    t = with_plans(b.paid_before(run_date), b.price_plans)
+    return reports.multi_year_dues(t, run_date)

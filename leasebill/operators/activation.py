@@ -31,39 +31,42 @@ from leasebill.policy import DEFAULT_POLICY, Policy
 
 def light_windows(coverage: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Start case, start and end date, days of light and the activation flag
-    for every payment_coverage row (terms columns included)."""
+    for every payment_coverage row (terms columns included).
+
+    The case, its start date, the end date and the days of light come out of
+    one CASE expression that yields a struct per branch, so that each input
+    expression is written once and the generated code stays compact."""
     fbm = F.col("first_billable_month_start")
-    covering = F.add_months(fbm, F.col("months_covered_before"))
+    after, before = F.col("months_covered_after"), F.col("months_covered_before")
+    covering = F.add_months(fbm, before)
     lpd = F.col("last_payment_date")
     pm = month_start(lpd)
-    day = F.dayofmonth(lpd)
     f0 = F.col("free_days_end")
-    unlocked = F.col("cumulative_paid_so_far") >= F.col("unlock_price")
-    case = (F.when(unlocked, 1)
-            .when(pm > covering, 2)
-            .when((pm == covering) & (day <= policy.grace_days), 3)
-            .when(pm == covering, 4)
-            .when((pm < fbm) & (f0 >= fbm) & (F.col("months_covered_before") == 0), 5)
-            .otherwise(6))
-    start = (F.when(F.col("start_case") == 1, F.date_add(f0, 1))
-             .when(F.col("start_case") == 2, lpd.cast("date"))
-             .when(F.col("start_case") == 3, F.date_add(pm, policy.grace_days))
-             .when(F.col("start_case") == 4, F.add_months(covering, 1))
-             .when(F.col("start_case") == 5, F.date_add(f0, 1))
-             .otherwise(covering))
-    after = F.col("months_covered_after")
-    end = F.when((F.col("start_case") != 1) & (after > 0),
-                 F.last_day(F.add_months(fbm, after - F.lit(1))))
-    days = (F.when(F.col("start_case") == 1, F.lit(None))
-            .when(F.col("light_end_date").isNull(), F.lit(0))
-            .otherwise(F.greatest(F.lit(0), F.datediff("light_end_date", "light_start_date") + F.lit(1))))
-    activates = (F.col("start_case") == 1) | F.coalesce(
-        (after > F.col("months_covered_before")) & (F.col("days_of_light") > 0), F.lit(False))
-    return (coverage.withColumn("start_case", case.cast("int"))
-            .withColumn("light_start_date", start)
-            .withColumn("light_end_date", end)
-            .withColumn("days_of_light", days.cast("int"))
-            .withColumn("activates", activates))
+    end = F.when(after > 0, F.last_day(F.add_months(fbm, after - F.lit(1))))
+
+    def branch(case: int, start: F.Column, end_date: F.Column | None) -> F.Column:
+        if end_date is None:
+            return F.struct(F.lit(case).alias("case"), start.alias("start"), F.lit(None).cast("date").alias("end"),
+                            F.lit(None).cast("int").alias("days"))
+        days = F.coalesce(F.greatest(F.lit(0), F.datediff(end_date, start) + F.lit(1)), F.lit(0))
+        return F.struct(F.lit(case).alias("case"), start.alias("start"), end_date.alias("end"),
+                        days.cast("int").alias("days"))
+
+    window = (F.when(F.col("cumulative_paid_so_far") >= F.col("unlock_price"), branch(1, F.date_add(f0, 1), None))
+              .when(pm > covering, branch(2, lpd.cast("date"), end))
+              .when((pm == covering) & (F.dayofmonth(lpd) <= policy.grace_days),
+                    branch(3, F.date_add(pm, policy.grace_days), end))
+              .when(pm == covering, branch(4, F.add_months(covering, 1), end))
+              .when((pm < fbm) & (f0 >= fbm) & (before == 0), branch(5, F.date_add(f0, 1), end))
+              .otherwise(branch(6, covering, end)))
+    w = F.col("_window")
+    return (coverage.withColumn("_window", window)
+            .withColumn("start_case", w["case"])
+            .withColumn("light_start_date", w["start"])
+            .withColumn("light_end_date", w["end"])
+            .withColumn("days_of_light", w["days"])
+            .withColumn("activates", (w["case"] == 1) | F.coalesce((after > before) & (w["days"] > 0), F.lit(False)))
+            .drop("_window"))
 
 
 LIGHT_WINDOW_COLUMNS = ["customer_id", "payment_hour", "start_case", "light_start_date", "light_end_date",

@@ -29,27 +29,41 @@ def _bucketed(payments: DataFrame, bucket: F.Column, name: str) -> DataFrame:
             .dropDuplicates(["customer_id", name, "payment_id"]))
 
 
-def hourly_payments(payments: DataFrame, contract_ids: DataFrame) -> DataFrame:
+HOURLY_COLUMNS = ["customer_id", "payment_hour", "amount_in_hour", "payments_in_hour", "last_payment_date"]
+
+
+def hourly_buckets(payments: DataFrame, contract_ids: DataFrame) -> DataFrame:
     """One row per customer and clock hour with payments: amount, count and
-    the latest payment time in the hour."""
+    the earliest and latest payment time in the hour. Every other payment
+    aggregate (days, months, totals) is rolled up from these buckets, so one
+    job scans and shuffles the raw payments once."""
     hourly = (_bucketed(payments, hour_start(F.col("paid_at")), "payment_hour")
               .groupBy("customer_id", "payment_hour")
               .agg(money(F.sum("amount")).alias("amount_in_hour"),
                    F.count(F.lit(1)).cast("int").alias("payments_in_hour"),
+                   F.min("paid_at").alias("first_payment_date"),
                    F.max("paid_at").alias("last_payment_date")))
     return hourly.join(contract_ids.select("customer_id"), "customer_id", "left_semi")
 
 
-def daily_payments(payments: DataFrame, contract_ids: DataFrame) -> DataFrame:
+def hourly_payments(payments: DataFrame, contract_ids: DataFrame) -> DataFrame:
+    """Hourly buckets with the published columns."""
+    return hourly_buckets(payments, contract_ids).select(*HOURLY_COLUMNS)
+
+
+def daily_from_hourly(hourly: DataFrame) -> DataFrame:
     """One row per customer and calendar day with payments (the grain of
-    as-of lookups: "paid before D" never splits a day)."""
-    daily = (_bucketed(payments, F.col("paid_at").cast("date"), "paid_date")
-             .groupBy("customer_id", "paid_date")
-             .agg(money(F.sum("amount")).alias("day_amount"),
-                  F.count(F.lit(1)).cast("int").alias("day_payments"),
-                  F.min("paid_at").alias("day_first_paid_at"),
-                  F.max("paid_at").alias("day_last_paid_at")))
-    return daily.join(contract_ids.select("customer_id"), "customer_id", "left_semi")
+    as-of lookups: "paid before D" never splits a day). A day holds at most
+    24 buckets, so this roll-up is cheap and co-partitioned with its input."""
+    return (hourly.groupBy("customer_id", F.col("payment_hour").cast("date").alias("paid_date"))
+            .agg(money(F.sum("amount_in_hour")).alias("day_amount"),
+                 F.sum("payments_in_hour").cast("int").alias("day_payments"),
+                 F.min("first_payment_date").alias("day_first_paid_at"),
+                 F.max("last_payment_date").alias("day_last_paid_at")))
+
+
+def daily_payments(payments: DataFrame, contract_ids: DataFrame) -> DataFrame:
+    return daily_from_hourly(hourly_buckets(payments, contract_ids))
 
 
 def cumulative_payments(hourly: DataFrame) -> DataFrame:
@@ -95,7 +109,10 @@ def customer_totals(payments: DataFrame, contract_ids: DataFrame) -> DataFrame:
     """Per paying customer: total paid, number of payments, last payment time.
     Aggregated per day first, so a customer with a huge share of payments
     reaches the final aggregation as one partial row per day and task."""
-    daily = daily_payments(payments, contract_ids)
+    return totals_from_daily(daily_payments(payments, contract_ids))
+
+
+def totals_from_daily(daily: DataFrame) -> DataFrame:
     return (daily.groupBy("customer_id")
             .agg(money(F.sum("day_amount")).alias("total_paid"),
                  F.sum("day_payments").cast("long").alias("payment_count"),

@@ -267,26 +267,42 @@ def multi_year_charges(calendar_with_plans: DataFrame) -> DataFrame:
 def multi_year_dues(terms_with_plans_paid: DataFrame, run_date: dt.date, horizon: int = 120) -> DataFrame:
     """Months covered and dues when the instalment changes by plan year:
     coverage is the longest prefix of charges (in month order, extended past
-    the run date) whose sum the total paid reaches. Evaluated per contract
-    with array functions over at most months billed + ``horizon`` charges."""
+    the run date) whose sum the total paid reaches, capped at months billed +
+    ``horizon`` so that zero charges end.
+
+    Charges are walked a plan year at a time (at most cap / 12 steps of an
+    ``aggregate`` over the contract's year prices): a year the remaining money
+    pays in full is taken whole, and the first year it does not is split in
+    closed form."""
     mb = months_billed_at(lit_date(run_date), F.col("first_billable_month_start")).cast("int")
     cap = mb + F.lit(horizon)
-    years = F.transform(F.sequence(F.lit(1), F.floor((cap - 1) / 12).cast("int") + 1),
-                        lambda yy: money(multi_year_price(yy)))
-    charges = F.transform(F.sequence(F.lit(1), cap), lambda k: F.when(k == 1, F.col("first_billable_amount"))
-                          .otherwise(F.element_at(years, F.floor((k - 1) / 12).cast("int") + 1)))
-    zero = F.lit(0).cast("decimal(20,2)")
-    init = F.struct(zero.alias("s"), F.lit(0).alias("k"), F.lit(False).alias("stop"))
-    paid = F.col("paid")
-
-    def step(acc, c):
-        nxt = (acc["s"] + c).cast("decimal(20,2)")
-        go = ~acc["stop"] & (nxt <= paid)
-        return F.struct(F.when(go, nxt).otherwise(acc["s"]).alias("s"),
-                        F.when(go, acc["k"] + 1).otherwise(acc["k"]).alias("k"),
-                        (~go).alias("stop"))
-
-    acc = F.aggregate(charges, init, step)
+    n_years = F.floor((cap - 1) / 12).cast("int") + 1
+    years = F.transform(F.sequence(F.lit(1), n_years),
+                        lambda yy: F.struct(yy.alias("y"), money(multi_year_price(yy)).alias("p")))
+    fa, e, paid = F.col("first_billable_amount"), F.col("monthly_emi"), F.col("paid")
+    wide = "decimal(20,2)"
+    init = F.struct(F.lit(0).cast(wide).alias("s"), F.lit(0).alias("k"), F.lit(False).alias("stop"))
+
+    def step(acc, b):
+        y, p = b["y"], b["p"]
+        length = F.least(F.lit(12), cap - (y - 1) * 12)
+        first_year = y == 1
+        total = F.when(first_year, fa + (length - 1).cast("decimal(10,0)") * e).otherwise(
+            length.cast("decimal(10,0)") * p).cast(wide)
+        rem = paid - acc["s"]
+        whole = ~acc["stop"] & (rem >= total)
+        k_first = F.when(rem < fa, F.lit(0)).when(e <= 0, length).otherwise(
+            F.least(length, (F.floor((rem - fa) / e) + 1).cast("int")))
+        k_later = F.when(p <= 0, length).otherwise(F.least(length, F.floor(rem / p).cast("int")))
+        k_part = F.when(first_year, k_first).otherwise(k_later)
+        s_part = F.when(first_year, F.when(k_part == 0, F.lit(0)).otherwise(
+            fa + (k_part - 1).cast("decimal(10,0)") * e)).otherwise(k_part.cast("decimal(10,0)") * p).cast(wide)
+        return F.struct(
+            F.when(acc["stop"], acc["s"]).when(whole, acc["s"] + total).otherwise(acc["s"] + s_part).cast(wide).alias("s"),
+            F.when(acc["stop"], acc["k"]).when(whole, acc["k"] + length).otherwise(acc["k"] + k_part).alias("k"),
+            (acc["stop"] | ~whole).alias("stop"))
+
+    acc = F.aggregate(years, init, step)
     return (terms_with_plans_paid
             .withColumn("months_billed", mb)
             .withColumn("_acc", acc)

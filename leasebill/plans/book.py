@@ -62,13 +62,18 @@ class Book:
     def ledger(self) -> DataFrame:
         return ingest.valid_payments(self.payments, self.ids)
 
+    @property
+    def buckets(self) -> DataFrame:
+        """Hourly buckets of valid payments, the root of every payment aggregate."""
+        return ledger.hourly_buckets(self.payments, self.ids)
+
     @property
     def hourly(self) -> DataFrame:
-        return ledger.hourly_payments(self.payments, self.ids)
+        return self.buckets.select(*ledger.HOURLY_COLUMNS)
 
     @property
     def daily(self) -> DataFrame:
-        return ledger.daily_payments(self.payments, self.ids)
+        return ledger.daily_from_hourly(self.buckets)
 
     @property
     def cumulative(self) -> DataFrame:
@@ -80,7 +85,7 @@ class Book:
 
     @property
     def totals(self) -> DataFrame:
-        return ledger.customer_totals(self.payments, self.ids)
+        return ledger.totals_from_daily(self.daily)
 
     def calendar(self, through: dt.date | None = None) -> DataFrame:
         return cal.billing_calendar(self.terms, through or self.policy.run_date, self.policy)

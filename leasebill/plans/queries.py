@@ -429,16 +429,16 @@ def light_days_by_month(spark: SparkSession, root: str, first: dt.date = HALF_YE
 
 def dark_devices(spark: SparkSession, root: str, on: dt.date = MONTH_LAST, run_date: dt.date = RUN_DATE) -> DataFrame:
     b = Book(spark, root)
-    wins = entitlement_windows(b, MONTH_LAST)
     d = lit_date(on)
-    lit_on = wins.where((F.col("start") <= d) & (F.col("end") >= d)).select("customer_id").distinct()
-    last_lit = (wins.where(F.col("start") < d)
-                .groupBy("customer_id").agg(F.max(F.least("end", F.date_sub(d, 1))).alias("last_lit_date")))
+    wins = entitlement_windows(b, MONTH_LAST)
+    per = (wins.groupBy("customer_id")
+           .agg(F.max((F.col("start") <= d) & (F.col("end") >= d)).alias("_lit"),
+                F.max(F.when(F.col("start") < d, F.least("end", F.date_sub(d, 1)))).alias("last_lit_date")))
     snap = _snapshot(b, run_date)
     assigned = devices.device_assignment(b.sources.devices(), run_date)
     return (snap.where((F.col("free_days_end") < d) & (F.col("paid") < F.col("unlock_price")))
-            .join(lit_on, "customer_id", "left_anti")
-            .join(last_lit, "customer_id", "left")
+            .join(per, "customer_id", "left")
+            .where(~F.coalesce(F.col("_lit"), F.lit(False)))
             .join(assigned.select("customer_id", "device_serial"), "customer_id", "left")
             .select("customer_id", "last_lit_date", "outstanding_dues", "device_serial"))
 

@@ -146,7 +146,7 @@ def activation_reconciliation(activations: DataFrame, acks: DataFrame) -> DataFr
     of attempts and the latest status."""
     a = (acks.where(F.col("activation_reason") == "PAYMENT")
          .select("customer_id", F.col("light_start_date").alias("_s"), F.col("light_end_date").alias("_e"),
-                 F.upper(F.trim("status")).alias("_status"), "sent_at", "ack_id"))
+                 F.upper("status").alias("_status"), F.upper(F.trim("status")).alias("_norm"), "sent_at", "ack_id"))
     cond = ((activations["customer_id"] == a["customer_id"])
             & (activations["light_start_date"] == a["_s"])
             & activations["light_end_date"].eqNullSafe(a["_e"]))
@@ -155,7 +155,7 @@ def activation_reconciliation(activations: DataFrame, acks: DataFrame) -> DataFr
     agg = (j.groupBy("customer_id", "payment_hour", "light_start_date", "light_end_date")
            .agg(F.count("ack_id").cast("int").alias("attempts"),
                 latest.alias("last_status"),
-                F.max(F.coalesce(F.col("_status") == "ACCEPTED", F.lit(False))).alias("_accepted")))
+                F.max(F.coalesce(F.col("_norm") == "ACCEPTED", F.lit(False))).alias("_accepted")))
     return agg.where(~F.col("_accepted")).drop("_accepted")
 
 

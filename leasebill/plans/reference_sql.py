@@ -580,3 +580,184 @@ REFERENCE_SQL = {
     "collection_rate": COLLECTION_RATE_SQL,
     "days_late_by_month": DAYS_LATE_BY_MONTH_SQL,
 }
+
+
+NEXT_MONTH_FIGURES_SQL = _q(f"""
+SELECT c.customer_id, c.billing_month_start, {money("c.charge_c")} AS charge,
+       {add_months("c.billing_month_start", "1")} AS next_billing_month_start,
+       {money('''CASE WHEN {nm} < t.fbm THEN 0 WHEN {nm} = t.fbm THEN t.f_c ELSE t.e_c END''').format(
+           nm=add_months("c.billing_month_start", "1"))} AS next_charge,
+       CAST(c.cumulative_months_billed + CASE WHEN {add_months("c.billing_month_start", "1")} >= t.fbm THEN 1 ELSE 0 END
+            AS INTEGER) AS next_cumulative_months_billed
+FROM calendar c JOIN terms t USING (customer_id)
+""")
+
+MONTHLY_PAYMENTS_SQL = _q(f"""
+, pm AS (SELECT customer_id, CAST(date_trunc('month', paid_at) AS DATE) AS billing_month_start,
+                sum(a_c) AS s, count(*) AS n, min(paid_at) AS first_payment_at FROM valid GROUP BY 1, 2)
+SELECT c.customer_id, c.billing_month_start, {money("coalesce(pm.s, 0)")} AS month_paid,
+       CAST(coalesce(pm.n, 0) AS INTEGER) AS payments_count, pm.first_payment_at
+FROM calendar c LEFT JOIN pm USING (customer_id, billing_month_start)
+""")
+
+PAYMENT_ATTRIBUTION_SQL = _q(f"""
+SELECT customer_id, payment_hour, CAST(date_trunc('month', last_payment_date) AS DATE) AS payment_month,
+       {add_months("fbm", "mcb")} AS covering_month_start,
+       CASE WHEN mcb IS NULL THEN NULL
+            WHEN CAST(date_trunc('month', last_payment_date) AS DATE) < {add_months("fbm", "mcb")} THEN 'EARLY'
+            WHEN CAST(date_trunc('month', last_payment_date) AS DATE) = {add_months("fbm", "mcb")} THEN 'ON_TIME'
+            ELSE 'ARREARS' END AS timing
+FROM coverage
+""")
+
+GRACE_FLAGS_SQL = _q(f"""
+, fl AS (
+  SELECT t.*, c.billing_month_start AS m, c.cumulative_months_billed AS billed,
+         coalesce((SELECT sum(v.a_c) FROM valid v WHERE v.customer_id = t.customer_id
+                     AND v.paid_at < CAST(CAST(c.billing_month_start + 4 AS DATE) AS TIMESTAMP)), 0) AS p,
+         EXISTS (SELECT 1 FROM valid v WHERE v.customer_id = t.customer_id
+                   AND v.paid_at >= CAST(c.billing_month_start AS TIMESTAMP)
+                   AND v.paid_at < CAST(CAST(c.billing_month_start + 4 AS DATE) AS TIMESTAMP)) AS before_5th
+  FROM calendar c JOIN terms t USING (customer_id) WHERE c.billing_month_start >= t.fbm
+),
+fl2 AS (SELECT *, CAST(CASE WHEN {covered("p", "f_c", "e_c")} IS NULL THEN 0
+                            ELSE greatest(0, billed - {covered("p", "f_c", "e_c")}) END AS INTEGER) AS dues FROM fl)
+SELECT customer_id, m AS billing_month_start, dues AS outstanding_dues, free_days_end, fbm AS first_billable_month_start,
+       (dues >= 2 OR p >= u_c) AS is_excluded, free_days_end < m AS free_days_ended,
+       fb_days < fbm_days AS has_proration, CAST(date_trunc('month', free_days_end) AS DATE) = m AS free_days_end_this_month,
+       before_5th AS payment_made_before_5th
+FROM fl2
+""")
+
+_STATEMENT_GRID = """
+, kinds AS (SELECT * FROM (VALUES ('INVOICE', 'EMAIL', 25), ('PAYMENT_REMINDER', 'SMS', 28),
+                                  ('DUE_DATE_REMINDER', 'SMS', 0)) k(message_type, channel, d)),
+bm AS (SELECT CAST(m AS DATE) AS billing_month_start
+       FROM unnest(generate_series(TIMESTAMP '2025-12-01', TIMESTAMP '2026-08-01', INTERVAL 1 MONTH)) g(m)),
+sched AS (
+  SELECT k.message_type, k.channel, bm.billing_month_start,
+         CASE WHEN k.d = 0 THEN bm.billing_month_start
+              ELSE CAST(CAST(bm.billing_month_start - INTERVAL 1 MONTH AS DATE) + (k.d - 1) AS DATE) END AS send_date
+  FROM kinds k, bm
+),
+phones AS (
+  SELECT customer_id, regexp_replace(regexp_replace(phone_number, '[\\s\\-]', '', 'g'), '^\\+', '') AS d,
+         lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')) AS e FROM usable
+),
+contacts AS (
+  SELECT customer_id,
+         CASE WHEN regexp_full_match(d, '999[0-9]{9}') THEN '+' || d
+              WHEN regexp_full_match(d, '0[0-9]{9}') THEN '+999' || substr(d, 2, 9)
+              WHEN regexp_full_match(d, '7[0-9]{8}') THEN '+999' || d END AS phone_e164,
+         CASE WHEN length(e) - length(replace(e, '@', '')) = 1 AND strpos(substr(e, strpos(e, '@') + 1), '.') > 0
+              THEN e END AS email_clean
+  FROM phones
+)
+"""
+
+
+def _statements_sql(first: str, last: str, kinds: tuple[str, ...] | None) -> str:
+    kind_filter = "" if kinds is None else "AND s.message_type IN (" + ", ".join(f"'{k}'" for k in kinds) + ")"
+    return _q(_STATEMENT_GRID + f"""
+, ev AS (
+  SELECT t.*, s.message_type, s.channel, s.billing_month_start, s.send_date,
+         coalesce((SELECT sum(v.a_c) FROM valid v WHERE v.customer_id = t.customer_id
+                     AND v.paid_at < CAST(s.send_date AS TIMESTAMP)), 0) AS p,
+         greatest(0, 12 * (year(s.billing_month_start) - year(t.fbm)) + month(s.billing_month_start) - month(t.fbm) + 1)
+           AS billed
+  FROM terms t, sched s
+  WHERE s.send_date BETWEEN DATE '{first}' AND DATE '{last}' {kind_filter}
+),
+ev2 AS (SELECT *, CASE WHEN {covered("p", "f_c", "e_c")} IS NULL THEN 0
+                       ELSE greatest(0, billed - {covered("p", "f_c", "e_c")}) END AS dues FROM ev)
+SELECT e.customer_id, e.send_date, e.message_type, e.channel, e.billing_month_start,
+       CASE WHEN e.channel = 'EMAIL' THEN c.email_clean ELSE c.phone_e164 END AS recipient,
+       {money("least(CASE WHEN e.billed <= 0 THEN 0 ELSE e.f_c + (e.billed - 1) * e.e_c END, e.u_c) - e.p")} AS amount_due,
+       CASE WHEN e.channel = 'EMAIL' THEN e.billing_month_start END AS period_start,
+       CASE WHEN e.channel = 'EMAIL' THEN last_day(e.billing_month_start) END AS period_end,
+       e.billing_month_start AS due_date,
+       CASE WHEN e.channel = 'EMAIL' THEN 'https://pay.example.invalid/' || e.account_number END AS payment_link
+FROM ev2 e JOIN contacts c USING (customer_id)
+WHERE e.dues > 0 AND e.p < e.u_c
+""")
+
+
+BILL_STATEMENTS_SQL = _statements_sql("2026-01-01", "2026-06-30", None)
+INVOICES_SQL = ("SELECT customer_id, send_date, billing_month_start, recipient, amount_due, period_start, period_end, "
+                "due_date, payment_link FROM (" + _statements_sql("2026-01-01", "2026-06-30", ("INVOICE",)) + ")")
+PAYMENT_REMINDERS_SQL = ("SELECT customer_id, send_date, billing_month_start, recipient, amount_due, due_date FROM ("
+                         + _statements_sql("2026-01-01", "2026-06-30", ("PAYMENT_REMINDER",)) + ")")
+DUE_DATE_REMINDERS_SQL = ("SELECT customer_id, send_date, billing_month_start, recipient, amount_due, due_date FROM ("
+                          + _statements_sql("2026-01-01", "2026-06-30", ("DUE_DATE_REMINDER",)) + ")")
+
+PORTFOLIO_AT_RISK_SQL = _q(f"""
+, a AS (
+  SELECT product, CASE WHEN county IS NULL OR trim(county) = '' THEN 'UNKNOWN' ELSE trim(county) END AS county,
+         CASE WHEN dues > 0 THEN DATE '2026-07-01' - {add_months("fbm", "mc")} ELSE 0 END AS od,
+         u_c - p_c AS owed_c
+  FROM snapshot WHERE fbm <= DATE '2026-07-01' AND p_c < u_c
+)
+SELECT product, county, count(*) AS active_contracts, count(*) FILTER (WHERE od > 30) AS par30,
+       count(*) FILTER (WHERE od > 60) AS par60, count(*) FILTER (WHERE od > 90) AS par90,
+       CAST({money("coalesce(sum(owed_c) FILTER (WHERE od > 30), 0)")} AS DECIMAL(20,2)) AS par30_balance,
+       CAST({money("sum(owed_c)")} AS DECIMAL(20,2)) AS active_balance
+FROM a GROUP BY 1, 2
+""")
+
+COHORT_REPAYMENT_SQL = _q(f"""
+, co AS (SELECT CAST(date_trunc('month', registration_date) AS DATE) AS cohort_month, count(*) AS contracts,
+                sum(u_c) AS unlock_c FROM terms GROUP BY 1),
+grid AS (SELECT co.*, k AS months_since FROM co,
+         unnest(range(0, 12 * (2026 - year(co.cohort_month)) + 6 - month(co.cohort_month) + 1)) r(k)
+         WHERE co.cohort_month <= DATE '2026-06-01'),
+paid AS (
+  SELECT g.cohort_month, g.months_since,
+         coalesce((SELECT sum(v.a_c) FROM valid v JOIN terms t USING (customer_id)
+                   WHERE CAST(date_trunc('month', t.registration_date) AS DATE) = g.cohort_month
+                     AND v.paid_at < CAST({add_months("g.cohort_month", "g.months_since + 1")} AS TIMESTAMP)), 0) AS p
+  FROM grid g
+)
+SELECT g.cohort_month, CAST(g.months_since AS INTEGER) AS months_since, g.contracts,
+       CAST({money("p.p")} AS DECIMAL(20,2)) AS paid, CAST({money("g.unlock_c")} AS DECIMAL(20,2)) AS unlock_total,
+       CASE WHEN g.unlock_c <> 0 THEN CAST(p.p AS DOUBLE) / CAST(g.unlock_c AS DOUBLE) END AS share_paid
+FROM grid g JOIN paid p USING (cohort_month, months_since)
+""")
+
+ARREARS_ROLL_RATE_SQL = "WITH h AS (" + DUES_HISTORY_SQL + """),
+b AS (SELECT customer_id, as_of_date, CASE WHEN outstanding_dues >= 3 THEN '3+' ELSE CAST(outstanding_dues AS VARCHAR) END AS bucket FROM h),
+pairs AS (
+  SELECT a.as_of_date, p.bucket AS from_bucket, a.bucket AS to_bucket
+  FROM b a JOIN b p ON a.customer_id = p.customer_id AND p.as_of_date = last_day(CAST(a.as_of_date - INTERVAL 1 MONTH AS DATE))
+),
+c AS (SELECT as_of_date, from_bucket, to_bucket, count(*) AS contracts FROM pairs GROUP BY 1, 2, 3)
+SELECT *, CAST(contracts AS DOUBLE) / sum(contracts) OVER (PARTITION BY as_of_date, from_bucket) AS share FROM c
+"""
+
+ACTIVATION_RECONCILIATION_SQL = _q("""
+, acts AS (SELECT customer_id, payment_hour, light_start_date, light_end_date FROM light_windows
+           WHERE activates AND payment_hour >= TIMESTAMP '2026-06-01' AND payment_hour < TIMESTAMP '2026-07-01'),
+m AS (
+  SELECT a.*, k.ack_id, k.sent_at, upper(k.status) AS st, upper(trim(k.status)) AS norm
+  FROM acts a LEFT JOIN device_acks k ON k.customer_id = a.customer_id AND k.light_start_date = a.light_start_date
+       AND k.light_end_date IS NOT DISTINCT FROM a.light_end_date AND k.activation_reason = 'PAYMENT'
+)
+SELECT customer_id, payment_hour, light_start_date, light_end_date, CAST(count(ack_id) AS INTEGER) AS attempts,
+       arg_max(st, (sent_at, ack_id)) FILTER (WHERE ack_id IS NOT NULL) AS last_status
+FROM m GROUP BY 1, 2, 3, 4
+HAVING NOT coalesce(bool_or(norm = 'ACCEPTED'), false)
+""")
+
+REFERENCE_SQL.update({
+    "next_month_figures": NEXT_MONTH_FIGURES_SQL,
+    "monthly_payments": MONTHLY_PAYMENTS_SQL,
+    "payment_attribution": PAYMENT_ATTRIBUTION_SQL,
+    "grace_flags": GRACE_FLAGS_SQL,
+    "bill_statements": BILL_STATEMENTS_SQL,
+    "invoices": INVOICES_SQL,
+    "payment_reminders": PAYMENT_REMINDERS_SQL,
+    "due_date_reminders": DUE_DATE_REMINDERS_SQL,
+    "portfolio_at_risk": PORTFOLIO_AT_RISK_SQL,
+    "cohort_repayment": COHORT_REPAYMENT_SQL,
+    "arrears_roll_rate": ARREARS_ROLL_RATE_SQL,
+    "activation_reconciliation": ACTIVATION_RECONCILIATION_SQL,
+})

@@ -25,7 +25,7 @@ from leasebill import schemas
 from leasebill.policy import DEFAULT_POLICY
 from leasebill.session import run_dir
 from leasebill.sources import ingest
-from leasebill.sources.sinks import append_new
+from leasebill.sources.sinks import append_new, read_appended
 from leasebill.sources.tables_store import VersionedTable
 
 # The standard schedule: the monthly close runs on RUN_DATE and looks back
@@ -297,9 +297,10 @@ def payment_ingest(spark: SparkSession, root: str, table_dir: str | None = None)
     base = table_dir or run_dir(spark, "payment_ingest")
     b = Book(spark, root)
     for _ in range(2):
-        append_new(b.ledger, f"{base}/ledger", ["payment_id"])
+        append_new(b.ledger.withColumn("paid_month", F.trunc(F.col("paid_at").cast("date"), "month")),
+                   f"{base}/ledger", ["payment_id"], partition_by="paid_month")
         append_new(ingest.payment_quarantine(b.payments, b.ids), f"{base}/payment_quarantine", ["payment_id"])
-    return spark.read.schema(schemas.PAYMENTS).parquet(f"{base}/ledger")
+    return read_appended(spark, f"{base}/ledger", schemas.PAYMENTS)
 
 
 def write_outbox(spark: SparkSession, root: str, table_dir: str | None = None,
@@ -311,8 +312,8 @@ def write_outbox(spark: SparkSession, root: str, table_dir: str | None = None,
     base = table_dir or run_dir(spark, "write_outbox")
     b = Book(spark, root)
     for first, last in runs:
-        append_new(outbox.message_outbox(b, first, last), f"{base}/outbox", outbox.OUTBOX_KEY)
-    return spark.read.schema(schemas.OUTBOX).parquet(f"{base}/outbox")
+        append_new(outbox.message_outbox(b, first, last), f"{base}/outbox", outbox.OUTBOX_KEY, partition_by="send_date")
+    return read_appended(spark, f"{base}/outbox", schemas.OUTBOX)
 
 
 def unsent_messages(spark: SparkSession, root: str, first: dt.date = MONTH_FIRST,

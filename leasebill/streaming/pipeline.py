@@ -36,11 +36,12 @@ from leasebill.operators import activation
 from leasebill.operators import ledger as ledger_ops
 from leasebill.policy import DEFAULT_POLICY, Policy
 from leasebill.sources import ingest
-from leasebill.sources.sinks import new_rows, read_table
+from leasebill.sources.sinks import append_new, read_table
 
 PROGRESS = T.StructType([T.StructField("read_through", T.TimestampNTZType()),
                          T.StructField("batch_id", T.LongType())])
 QUARANTINE = T.StructType([*schemas.PAYMENTS.fields, T.StructField("reason", T.StringType())])
+LEDGER = T.StructType([*schemas.PAYMENTS.fields, T.StructField("paid_month", T.DateType())])
 WINDOW_VALUES = ["light_start_date", "light_end_date", "days_of_light", "activates"]
 
 
@@ -67,8 +68,10 @@ class PaymentPipeline:
         return read_table(self.spark, self.path(name), schema)
 
     def ledger(self) -> DataFrame:
-        t = self.read("ledger", schemas.PAYMENTS)
-        return t if t is not None else self.spark.createDataFrame([], schemas.PAYMENTS)
+        t = self.read("ledger", LEDGER)
+        if t is None:
+            return self.spark.createDataFrame([], schemas.PAYMENTS)
+        return t.select(*[f.name for f in schemas.PAYMENTS.fields])
 
     def quarantine(self) -> DataFrame | None:
         return self.read("quarantine", QUARANTINE)
@@ -81,8 +84,8 @@ class PaymentPipeline:
         w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
         return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
 
-    def _append(self, name: str, rows: DataFrame, key: list[str]) -> None:
-        new_rows(rows, self.read(name), key).write.mode("append").parquet(self.path(name))
+    def _append(self, name: str, rows: DataFrame, key: list[str], partition_by: str | None = None) -> None:
+        append_new(rows, self.path(name), key, partition_by)
 
     def _read_through(self) -> dt.datetime | None:
         progress = self.read("progress", PROGRESS)
@@ -98,7 +101,8 @@ class PaymentPipeline:
         staged_path = self.path(f"staging/batch={batch_id}")
         ingest.valid_payments(batch, ids).write.mode("overwrite").parquet(staged_path)
         staged = self.spark.read.schema(schemas.PAYMENTS).parquet(staged_path)
-        self._append("ledger", staged, ["payment_id"])
+        self._append("ledger", staged.withColumn("paid_month", F.trunc(F.col("paid_at").cast("date"), "month")), ["payment_id"],
+                     partition_by="paid_month")
         self._append("quarantine", ingest.payment_quarantine(batch, ids), ["payment_id"])
         batch_max = batch.agg(F.max("ingested_at")).first()[0]
         previous = self._read_through()
@@ -119,17 +123,23 @@ class PaymentPipeline:
         history = full.join(touched_customers, "customer_id", "left_semi")
         hourly = ledger_ops.hourly_payments(history, ids)
         self._append("hourly_log", hourly.join(touched_hours, ["customer_id", "payment_hour"], "left_semi")
-                     .select("*", tag), ["customer_id", "payment_hour", "batch_id"])
+                     .select("*", tag), ["customer_id", "payment_hour", "batch_id"], "batch_id")
         # Collections of the touched (hour, channel) pairs.
-        in_hours = full.withColumn("window_start", hour_start(F.col("paid_at"))).join(
-            touched_channels, ["window_start", "channel"], "left_semi").drop("window_start")
-        self._append("collections_log", collections_by_channel(in_hours).select("*", tag),
-                     ["window_start", "channel", "batch_id"])
+        span = staged.agg(F.min("paid_at"), F.max("paid_at")).first()
+        if span[0] is not None:
+            lo = dt.datetime(span[0].year, span[0].month, span[0].day, span[0].hour)
+            hi = dt.datetime(span[1].year, span[1].month, span[1].day, span[1].hour) + dt.timedelta(hours=1)
+            in_hours = (full.where((F.col("paid_at") >= lit_ntz(lo)) & (F.col("paid_at") < lit_ntz(hi)))
+                        .withColumn("window_start", hour_start(F.col("paid_at")))
+                        .join(touched_channels, ["window_start", "channel"], "left_semi").drop("window_start"))
+            self._append("collections_log", collections_by_channel(in_hours).select("*", tag),
+                         ["window_start", "channel", "batch_id"], "batch_id")
         # Coverage of the touched customers.
         cov = ledger_ops.payment_coverage(ledger_ops.cumulative_payments(hourly), self.terms, self.policy)
         self._append("coverage_log", cov.select(
             "customer_id", "payment_hour", "cumulative_paid_before", "cumulative_paid_so_far",
-            "months_covered_before", "months_covered_after", tag), ["customer_id", "payment_hour", "batch_id"])
+            "months_covered_before", "months_covered_after", tag), ["customer_id", "payment_hour", "batch_id"],
+            "batch_id")
         # Activation windows: customers paid for in this batch, and customers
         # with an hour that closed during it.
         if through is None:
@@ -138,7 +148,11 @@ class PaymentPipeline:
         closed_now = end <= lit_ntz(through)
         if previous is not None:
             closed_now = closed_now & (end > lit_ntz(previous))
-        newly_closed = ledger_ops.hourly_payments(full, ids).where(closed_now).select("customer_id")
+        # Only payments of the hours that closed during this batch are read.
+        recent = full.where(F.col("paid_at") < lit_ntz(through))
+        if previous is not None:
+            recent = recent.where(F.col("paid_at") >= lit_ntz(previous - dt.timedelta(hours=1)))
+        newly_closed = ledger_ops.hourly_payments(recent, ids).where(closed_now).select("customer_id")
         self.emit_windows(touched_customers.unionByName(newly_closed).distinct(), through, batch_id)
 
     def emit_windows(self, customers: DataFrame, through: dt.datetime, batch_id: int) -> None:
@@ -160,7 +174,8 @@ class PaymentPipeline:
             windows = j.where(~unchanged).select(*windows.columns)
         rows = windows.select("*", F.lit("PAYMENT").alias("activation_reason"),
                               F.lit(batch_id).cast("long").alias("batch_id"))
-        self._append("instruction_log", rows, ["customer_id", "activation_reason", "payment_hour", *WINDOW_VALUES])
+        self._append("instruction_log", rows,
+                     ["customer_id", "activation_reason", "payment_hour", *WINDOW_VALUES, "batch_id"], "batch_id")
 
     def close_hours(self, through: dt.datetime, batch_id: int) -> None:
         """Close every hour ending at or before ``through`` (the wall clock,

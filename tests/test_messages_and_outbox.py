@@ -7,6 +7,7 @@ from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fixtures import D, TS, contract, payment, write
 from leasebill import schemas
@@ -160,7 +161,8 @@ def test_payment_ingest_quarantine(spark, scratch, tmp_path_factory):
     base = scratch + "/payments-run"
     ledger = Q.payment_ingest(spark, folder, base)
     assert [r.payment_id for r in ledger.collect()] == [1]
-    q = spark.read.schema(schemas.PAYMENTS.add("reason", "string")).parquet(base + "/payment_quarantine")
+    quarantine = T.StructType([*schemas.PAYMENTS.fields, T.StructField("reason", T.StringType())])
+    q = spark.read.schema(quarantine).parquet(base + "/payment_quarantine")
     assert sorted((r.payment_id, r.reason) for r in q.collect()) == [
         (2, "NON_POSITIVE_AMOUNT"), (3, "UNKNOWN_CUSTOMER"), (4, "NULL_CUSTOMER"), (5, "NULL_AMOUNT")]
 

@@ -346,14 +346,18 @@ def late_payment_restatement(spark: SparkSession, root: str) -> DataFrame:
     return activation.late_payment_restatement(first, final)
 
 
-def grace_gap_cases(spark: SparkSession, root: str) -> DataFrame:
+def grace_gap_cases(spark: SparkSession, root: str, through: dt.date = RUN_DATE) -> DataFrame:
+    """Case-4 payment hours that light nothing because a payment on days 1-4
+    of the covering month forfeited its monthly grace. The flag is the grace
+    flag "payment made before the 5th", looked up only for the covering
+    months of the candidate hours (an equi-join on customer and month)."""
     b = Book(spark, root)
     w = activation.light_windows(b.coverage).where((F.col("start_case") == 4) & ~F.col("activates"))
-    w = w.withColumn("covering_month_start", F.add_months("first_billable_month_start", F.col("months_covered_before")))
-    flags = (grace.grace_flags(b.terms, b.daily, EARLIEST, RUN_DATE)
-             .where(F.col("payment_made_before_5th"))
-             .select("customer_id", F.col("billing_month_start").alias("covering_month_start")))
-    return (w.join(flags, ["customer_id", "covering_month_start"], "left_semi")
+    w = (w.withColumn("covering_month_start", F.add_months("first_billable_month_start", F.col("months_covered_before")))
+         .where(F.col("covering_month_start") <= lit_date(through)))
+    early = (b.daily.where(F.dayofmonth("paid_date") <= DEFAULT_POLICY.grace_days - 1)
+             .select("customer_id", F.trunc("paid_date", "month").alias("covering_month_start")).distinct())
+    return (w.join(early, ["customer_id", "covering_month_start"], "left_semi")
             .select("customer_id", "payment_hour", "covering_month_start", "light_start_date", "light_end_date"))
 
 

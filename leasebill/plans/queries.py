@@ -552,3 +552,26 @@ def multi_year_dues(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE
     b = Book(spark, root)
     t = with_plans(b.paid_before(run_date), b.price_plans)
     return reports.multi_year_dues(t, run_date)
+
+
+def activation_latency_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """How quickly paying customers get light: per month of payment, the
+    activating payment hours, how many light from the payment day or earlier,
+    how many only from a later day (such as next month's 1st), and the mean
+    days from payment to light."""
+    lw = activation.light_windows(Book(spark, root).coverage).where(F.col("activates"))
+    lag = F.datediff("light_start_date", F.col("last_payment_date").cast("date"))
+    return (lw.groupBy(F.trunc(F.col("last_payment_date").cast("date"), "month").alias("month_start"))
+            .agg(F.count(F.lit(1)).alias("activations"),
+                 F.count(F.when(lag <= 0, True)).alias("lit_same_day"),
+                 F.count(F.when(lag > 0, True)).alias("lit_later"),
+                 F.avg(F.greatest(lag, F.lit(0))).alias("mean_wait_days")))
+
+
+def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Share of each payment channel in a month's valid collections."""
+    ledger_rows = Book(spark, root).ledger
+    per = (ledger_rows.groupBy(F.trunc(F.col("paid_at").cast("date"), "month").alias("month_start"), "channel")
+           .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("amount")))
+    w = Window.partitionBy("month_start")
+    return per.withColumn("amount_share", F.col("amount").cast("double") / F.sum("amount").over(w).cast("double"))

@@ -761,3 +761,25 @@ REFERENCE_SQL.update({
     "arrears_roll_rate": ARREARS_ROLL_RATE_SQL,
     "activation_reconciliation": ACTIVATION_RECONCILIATION_SQL,
 })
+
+
+ACTIVATION_LATENCY_BY_MONTH_SQL = _q("""
+, a AS (SELECT CAST(date_trunc('month', last_payment_date) AS DATE) AS month_start,
+               light_start_date - CAST(last_payment_date AS DATE) AS lag FROM light_windows WHERE activates)
+SELECT month_start, count(*) AS activations, count(*) FILTER (WHERE lag <= 0) AS lit_same_day,
+       count(*) FILTER (WHERE lag > 0) AS lit_later, avg(greatest(lag, 0)) AS mean_wait_days
+FROM a GROUP BY 1
+""")
+
+CHANNEL_MIX_BY_MONTH_SQL = _q("""
+, c AS (SELECT CAST(date_trunc('month', paid_at) AS DATE) AS month_start, channel, count(*) AS payments,
+               sum(a_c) AS s FROM valid GROUP BY 1, 2)
+SELECT month_start, channel, payments, CAST(CAST(s AS DECIMAL(38,0)) * 0.01 AS DECIMAL(20,2)) AS amount,
+       CAST(s AS DOUBLE) / CAST(sum(s) OVER (PARTITION BY month_start) AS DOUBLE) AS amount_share
+FROM c
+""")
+
+REFERENCE_SQL.update({
+    "activation_latency_by_month": ACTIVATION_LATENCY_BY_MONTH_SQL,
+    "channel_mix_by_month": CHANNEL_MIX_BY_MONTH_SQL,
+})

@@ -2,7 +2,7 @@
 
 The price plan is a small reference table keyed by product, plan year and
 effective date; it grows with pricing decisions, not with customers or
-payments, so it is the one input that is broadcast. Each product's plan rows
+payments, so it is the one input that is broadcast (after a size check). Each product's plan rows
 are folded into one array, and the applicable row is picked per contract with
 a higher-order ``filter`` instead of a non-equi join followed by a ranking
 window, so contracts never shuffle for pricing.
@@ -50,12 +50,20 @@ def plan_price_or_last_year(plans_col: str, asof_col: str, year: F.Column) -> F.
     return F.coalesce(plan_price(plans_col, asof_col, year), F.when(year > last["y"], last["m"]))
 
 
+# Products whose plan arrays may be broadcast; beyond this the lookup is a
+# shuffle join like any other.
+MAX_BROADCAST_PRODUCTS = 100_000
+
+
 def with_plans(contracts: DataFrame, price_plans: DataFrame) -> DataFrame:
-    """Attach each contract's product plan array (broadcast of the bounded
-    price table) and the normalised ``product_code``."""
+    """Attach each contract's product plan array and the normalised
+    ``product_code``. The folded plan table (one row per product) is
+    broadcast after its size is checked against ``MAX_BROADCAST_PRODUCTS``."""
     plans = plans_by_product(price_plans)
+    small = plans.limit(MAX_BROADCAST_PRODUCTS + 1).count() <= MAX_BROADCAST_PRODUCTS
+    side = F.broadcast(plans) if small else plans
     return (contracts.withColumn("product_code", product_code(F.col("product")))
-            .join(F.broadcast(plans), F.col("product_code") == F.col("plan_product"), "left")
+            .join(side, F.col("product_code") == F.col("plan_product"), "left")
             .drop("plan_product"))
 
 

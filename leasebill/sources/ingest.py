@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasebill.functions.contact import product_code
-from leasebill.operators.pricing import price_lookup
+from leasebill.operators.pricing import plan_price, with_plans
+from leasebill.schemas import MONEY
 
 CONTRACT_COLUMNS = ["customer_id", "account_number", "owner_name", "phone_number", "email",
                     "product", "registration_date", "monthly_emi", "unlock_price",
@@ -29,8 +30,11 @@ PAYMENT_COLUMNS = ["payment_id", "receipt_code", "customer_id", "account_ref", "
 def classify_contracts(contracts: DataFrame, price_plans: DataFrame) -> DataFrame:
     """Every contract with its resolved instalment and a quarantine reason
     (null when usable)."""
-    prices = price_lookup(contracts, price_plans).select("customer_id", "plan_emi", "instalment")
-    return (contracts.join(prices, "customer_id", "left")
+    priced = (with_plans(contracts, price_plans)
+              .withColumn("plan_emi", plan_price("plans", "registration_date", 1).cast(MONEY))
+              .withColumn("instalment", F.coalesce(F.col("monthly_emi").cast(MONEY), F.col("plan_emi")))
+              .drop("plans", "product_code"))
+    return (priced
             .withColumn("quarantine_reason",
                         F.when(F.col("registration_date").isNull() | F.col("unlock_price").isNull(),
                                F.lit("MISSING_FIELD"))
@@ -93,11 +97,11 @@ def unmatched_payments(payments: DataFrame, contracts: DataFrame) -> DataFrame:
     """Payments whose customer is missing or unknown, with the contract their
     typed account reference names, if any."""
     rows = distinct_payments(payments)
-    known = contracts.select("customer_id", F.lit(True).alias("_known"))
-    keyed = (rows.where(F.col("customer_id").isNotNull()).join(known, "customer_id", "left")
-             .where(F.col("_known").isNull()).withColumn("reason", F.lit("UNKNOWN_CUSTOMER")))
+    keyed = (rows.where(F.col("customer_id").isNotNull())
+             .join(contracts.select("customer_id"), "customer_id", "left_anti")
+             .withColumn("reason", F.lit("UNKNOWN_CUSTOMER")))
     unkeyed = rows.where(F.col("customer_id").isNull()).withColumn("reason", F.lit("NULL_CUSTOMER"))
-    unmatched = keyed.drop("_known").unionByName(unkeyed)
+    unmatched = keyed.unionByName(unkeyed)
     accounts = contracts.select(F.upper(F.trim("account_number")).alias("_acct"),
                                 F.col("customer_id").alias("suggested_customer_id"))
     return (unmatched.withColumn("_acct", F.upper(F.trim("account_ref")))

@@ -67,12 +67,32 @@ def with_plans(contracts: DataFrame, price_plans: DataFrame) -> DataFrame:
             .drop("plan_product"))
 
 
+def year_one_prices(contracts: DataFrame, price_plans: DataFrame) -> DataFrame:
+    """The plan's year-1 instalment for every (product code, registration
+    date) that occurs. This table is bounded by products x calendar days,
+    whatever the number of contracts, so the plan lookup (array functions)
+    runs on it once per pair and it joins back to contracts as a small,
+    measured side (AQE broadcasts it)."""
+    keys = (contracts.select(product_code(F.col("product")).alias("product_code"), "registration_date")
+            .distinct())
+    return (with_plans(keys.withColumn("product", F.col("product_code")), price_plans)
+            .select("product_code", "registration_date",
+                    plan_price("plans", "registration_date", 1).cast(MONEY).alias("plan_emi")))
+
+
+def with_year_one_price(contracts: DataFrame, price_plans: DataFrame) -> DataFrame:
+    """Contracts with ``product_code``, ``plan_emi`` and the resolved
+    ``instalment`` (the contract's own amount when given, a zero kept)."""
+    prices = year_one_prices(contracts, price_plans)
+    return (contracts.withColumn("product_code", product_code(F.col("product")))
+            .join(prices, ["product_code", "registration_date"], "left")
+            .withColumn("instalment", F.coalesce(F.col("monthly_emi").cast(MONEY), F.col("plan_emi"))))
+
+
 def price_lookup(contracts: DataFrame, price_plans: DataFrame) -> DataFrame:
     """Year-1 instalment of every contract: the contract's own amount when
     given (a zero is kept), else the product's plan for year 1 at the latest
     effective date not after registration."""
-    return (with_plans(contracts, price_plans)
-            .select("customer_id", "product_code",
-                    F.col("monthly_emi").cast(MONEY).alias("contract_emi"),
-                    plan_price("plans", "registration_date", 1).cast(MONEY).alias("plan_emi"))
-            .withColumn("instalment", F.coalesce("contract_emi", "plan_emi")))
+    return with_year_one_price(contracts, price_plans).select(
+        "customer_id", "product_code", F.col("monthly_emi").cast(MONEY).alias("contract_emi"), "plan_emi",
+        "instalment")

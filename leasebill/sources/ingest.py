@@ -17,8 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from leasebill.functions.contact import product_code
-from leasebill.operators.pricing import plan_price, with_plans
-from leasebill.schemas import MONEY
+from leasebill.operators.pricing import with_year_one_price
 
 CONTRACT_COLUMNS = ["customer_id", "account_number", "owner_name", "phone_number", "email",
                     "product", "registration_date", "monthly_emi", "unlock_price",
@@ -30,10 +29,7 @@ PAYMENT_COLUMNS = ["payment_id", "receipt_code", "customer_id", "account_ref", "
 def classify_contracts(contracts: DataFrame, price_plans: DataFrame) -> DataFrame:
     """Every contract with its resolved instalment and a quarantine reason
     (null when usable)."""
-    priced = (with_plans(contracts, price_plans)
-              .withColumn("plan_emi", plan_price("plans", "registration_date", 1).cast(MONEY))
-              .withColumn("instalment", F.coalesce(F.col("monthly_emi").cast(MONEY), F.col("plan_emi")))
-              .drop("plans", "product_code"))
+    priced = with_year_one_price(contracts, price_plans).drop("product_code")
     return (priced
             .withColumn("quarantine_reason",
                         F.when(F.col("registration_date").isNull() | F.col("unlock_price").isNull(),

@@ -429,7 +429,9 @@ def entitlement_windows(b: Book, open_end: dt.date, grace_first: dt.date = dt.da
 def light_days_by_month(spark: SparkSession, root: str, first: dt.date = HALF_YEAR_FIRST,
                         last: dt.date = MONTH_FIRST) -> DataFrame:
     b = Book(spark, root)
-    return reports.lit_days_by_month(b.ids, entitlement_windows(b, MONTH_LAST), first, last)
+    # A grace window lies inside its grace month, so only the report's months
+    # can contribute lit days.
+    return reports.lit_days_by_month(b.ids, entitlement_windows(b, MONTH_LAST, first, last), first, last)
 
 
 def dark_devices(spark: SparkSession, root: str, on: dt.date = MONTH_LAST, run_date: dt.date = RUN_DATE) -> DataFrame:

@@ -106,3 +106,14 @@ def test_streaming_free_views_agree_with_reports(spark):
     a = {r.customer_id: r.months_covered for r in Q.credit_balance(spark, path).collect()}
     b = {r.customer_id: r.months_covered for r in Q.dues_snapshot(spark, path).collect()}
     assert a == b
+
+
+def test_lit_days_use_only_the_report_months_grace(spark):
+    from leasebill.operators import reports
+    from leasebill.plans.book import Book
+    path = support.data_dir("sf0.001")
+    b = Book(spark, path)
+    full = reports.lit_days_by_month(b.ids, Q.entitlement_windows(b, Q.MONTH_LAST), Q.HALF_YEAR_FIRST, Q.MONTH_FIRST)
+    fast = Q.light_days_by_month(spark, path)
+    assert sorted(fast.collect()) == sorted(full.collect())
+    assert fast.where(F.col("lit_days") > F.dayofmonth(F.last_day("month_start"))).count() == 0

@@ -25,13 +25,16 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs that write tables, checkpoints or stream state put them under it, so
-    that an executor lost mid-job never takes state with it.
+    that an executor lost mid-job never takes state with it. When the session
+    names no checkpoint folder, the session's warehouse folder (which a
+    cluster places on shared storage) is used instead.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError("spark.checkpoint.dir must name a shared folder for jobs that write")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir", None)
+        if not warehouse:
+            raise ValueError("spark.checkpoint.dir must name a shared folder for jobs that write")
+        path = warehouse.rstrip("/") + "/leasebill-shared"
     return path.rstrip("/")
 
 

@@ -37,13 +37,21 @@ def _months(terms: DataFrame, first: dt.date, last: dt.date) -> DataFrame:
             .withColumn("billing_month_start", F.explode(F.sequence(lo, lit_date(last), F.expr("INTERVAL 1 MONTH")))))
 
 
-def grace_flags(terms: DataFrame, daily: DataFrame, first: dt.date, last: dt.date,
-                policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Dues and the five monthly-grace flags per contract and month in
-    [first, last], as a run on the month's 5th sees them."""
+def grace_month_probes(terms: DataFrame, daily: DataFrame, first: dt.date, last: dt.date,
+                       policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """One row per contract and billed month M in [first, last], probed once
+    at M's 5th: ``paid`` (paid before the 5th), ``paid_recent`` (paid on days
+    1-4) and ``paid_from_trigger`` (paid from the previous month's last day to
+    the 4th). Payment grace (judged on the last day of the previous month)
+    and monthly grace (judged on the 5th) both come from this single pass."""
     months = _months(terms, first, last).withColumn(
         "probe_date", F.date_add("billing_month_start", policy.grace_days - 1))
-    probed = paid_before(months, daily, recent_days=policy.grace_days - 1)
+    return paid_before(months, daily, recent_days=policy.grace_days - 1,
+                       frames={"paid_from_trigger": policy.grace_days})
+
+
+def flags_from_probes(probed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Dues and the five monthly-grace flags of probed months."""
     m = F.col("billing_month_start")
     f0 = F.col("free_days_end")
     covered = months_covered(F.col("paid"), F.col("first_billable_amount"), F.col("monthly_emi"), policy)
@@ -58,44 +66,86 @@ def grace_flags(terms: DataFrame, daily: DataFrame, first: dt.date, last: dt.dat
             .withColumn("payment_made_before_5th", F.col("paid_recent") > 0))
 
 
+def grace_flags(terms: DataFrame, daily: DataFrame, first: dt.date, last: dt.date,
+                policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Dues and the five monthly-grace flags per contract and month in
+    [first, last], as a run on the month's 5th sees them."""
+    return flags_from_probes(grace_month_probes(terms, daily, first, last, policy), policy)
+
+
 GRACE_FLAG_COLUMNS = ["customer_id", "billing_month_start", "outstanding_dues", "free_days_end",
                       "first_billable_month_start", "is_excluded", "free_days_ended", "has_proration",
                       "free_days_end_this_month", "payment_made_before_5th"]
 
 
+def monthly_grace_keep(policy: Policy = DEFAULT_POLICY) -> F.Column:
+    """Monthly-grace eligibility of a row of grace flags."""
+    return (~F.col("is_excluded") & (F.col("outstanding_dues") == 1) & ~F.col("payment_made_before_5th")
+            & (F.col("free_days_ended") | (F.col("has_proration") & F.col("free_days_end_this_month"))))
+
+
+def monthly_grace_start(policy: Policy = DEFAULT_POLICY) -> F.Column:
+    """The 6th, or the day after a free period that ends after the 5th of a
+    prorated first month."""
+    m = F.col("billing_month_start")
+    late_free_end = (F.col("has_proration") & (F.col("first_billable_month_start") == m)
+                     & (F.col("free_days_end") > F.date_add(m, policy.grace_days - 1)))
+    return F.when(late_free_end, F.date_add("free_days_end", 1)).otherwise(F.date_add(m, policy.grace_days))
+
+
 def monthly_grace(flags: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """MONTHLY_GRACE rows from grace flags."""
     m = F.col("billing_month_start")
-    eligible = (~F.col("is_excluded") & (F.col("outstanding_dues") == 1) & ~F.col("payment_made_before_5th")
-                & (F.col("free_days_ended") | (F.col("has_proration") & F.col("free_days_end_this_month"))))
-    trigger = F.date_add(m, policy.grace_days - 1)
-    late_free_end = (F.col("has_proration") & (F.col("first_billable_month_start") == m)
-                     & (F.col("free_days_end") > trigger))
-    return (flags.where(eligible).select(
-        "customer_id", *CONTACT, m.alias("grace_month"), trigger.alias("trigger_date"),
-        F.when(late_free_end, F.date_add("free_days_end", 1)).otherwise(F.date_add(m, policy.grace_days))
-        .alias("light_start_date"),
+    return (flags.where(monthly_grace_keep(policy)).select(
+        "customer_id", *CONTACT, m.alias("grace_month"), F.date_add(m, policy.grace_days - 1).alias("trigger_date"),
+        monthly_grace_start(policy).alias("light_start_date"),
         F.last_day(m).alias("light_end_date"),
         F.lit("MONTHLY_GRACE").alias("activation_reason")))
 
 
-def payment_grace(terms: DataFrame, daily: DataFrame, first: dt.date, last: dt.date,
-                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """PAYMENT_GRACE rows for grace months in [first, last], each judged on
-    the payments made before its trigger (the previous month's last day)."""
+def payment_grace_keep(probed: DataFrame, policy: Policy = DEFAULT_POLICY) -> F.Column:
+    """Payment-grace eligibility of a probed month: judged on the payments
+    made before its trigger (the previous month's last day)."""
     m = F.col("billing_month_start")
-    months = _months(terms, first, last).withColumn("probe_date", F.date_sub(m, 1))
-    probed = paid_before(months, daily)
-    covered = months_covered(F.col("paid"), F.col("first_billable_amount"), F.col("monthly_emi"), policy)
+    paid = F.col("paid") - F.col("paid_from_trigger")
+    covered = months_covered(paid, F.col("first_billable_amount"), F.col("monthly_emi"), policy)
     dues = dues_count(months_billed_at(m, F.col("first_billable_month_start")), covered)
-    keep = ((dues == 1) & (F.col("paid") < F.col("unlock_price"))
+    return ((dues == 1) & (paid < F.col("unlock_price"))
             & (F.col("free_days_end") < F.date_add(m, policy.grace_days - 1)))
-    return probed.where(keep).select(
-        "customer_id", *CONTACT, m.alias("grace_month"), F.col("probe_date").alias("trigger_date"),
+
+
+def payment_grace_rows(probed: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    m = F.col("billing_month_start")
+    return probed.where(payment_grace_keep(probed, policy)).select(
+        "customer_id", *CONTACT, m.alias("grace_month"), F.date_sub(m, 1).alias("trigger_date"),
         m.alias("light_start_date"), F.date_add(m, policy.grace_days - 1).alias("light_end_date"),
         F.lit("PAYMENT_GRACE").alias("activation_reason"))
 
 
+def payment_grace(terms: DataFrame, daily: DataFrame, first: dt.date, last: dt.date,
+                  policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """PAYMENT_GRACE rows for grace months in [first, last], each judged on
+    the payments made before its trigger (the previous month's last day)."""
+    return payment_grace_rows(grace_month_probes(terms, daily, first, last, policy), policy)
+
+
+def payment_and_monthly_grace(terms: DataFrame, daily: DataFrame, first: dt.date, last: dt.date,
+                              policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """PAYMENT_GRACE and MONTHLY_GRACE rows of grace months in [first, last]
+    from one probe pass: each probed month yields zero, one or two rows."""
+    flags = flags_from_probes(grace_month_probes(terms, daily, first, last, policy), policy)
+    m = F.col("billing_month_start")
+    pay = F.when(payment_grace_keep(flags, policy), F.struct(
+        F.date_sub(m, 1).alias("trigger_date"), m.alias("light_start_date"),
+        F.date_add(m, policy.grace_days - 1).alias("light_end_date"), F.lit("PAYMENT_GRACE").alias("activation_reason")))
+    mon = F.when(monthly_grace_keep(policy), F.struct(
+        F.date_add(m, policy.grace_days - 1).alias("trigger_date"), monthly_grace_start(policy).alias("light_start_date"),
+        F.last_day(m).alias("light_end_date"), F.lit("MONTHLY_GRACE").alias("activation_reason")))
+    rows = F.filter(F.array(pay, mon), lambda x: x.isNotNull())
+    return (flags.select("customer_id", *CONTACT, m.alias("grace_month"), F.inline(rows))
+            .select(*GRACE_COLUMNS))
+
+
 def rolled_days(terms: DataFrame, first_trigger: dt.date, last_trigger: dt.date,
                 policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """ROLLED_DAYS rows whose trigger date lies in [first_trigger, last_trigger]."""
@@ -120,19 +170,13 @@ def grace_months_for_triggers(first: dt.date, last: dt.date, offset_days: int) -
 def grace_trigger(terms: DataFrame, daily: DataFrame, first: dt.date, last: dt.date,
                   policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """All grace windows whose trigger date lies in [first, last]."""
-    parts = []
-    pay = grace_months_for_triggers(first, last, -1)
-    if pay:
-        parts.append(payment_grace(terms, daily, *pay, policy))
-    mon = grace_months_for_triggers(first, last, policy.grace_days - 1)
-    if mon:
-        flags = grace_flags(terms, daily, *mon, policy)
-        parts.append(monthly_grace(flags, policy))
-    parts.append(rolled_days(terms, first, last, policy))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.where(F.col("trigger_date").between(lit_date(first), lit_date(last)))
+    spans = [s for s in (grace_months_for_triggers(first, last, -1),
+                         grace_months_for_triggers(first, last, policy.grace_days - 1)) if s]
+    rolled = rolled_days(terms, first, last, policy)
+    if spans:
+        lo, hi = min(s[0] for s in spans), max(s[1] for s in spans)
+        rolled = payment_and_monthly_grace(terms, daily, lo, hi, policy).unionByName(rolled)
+    return rolled.where(F.col("trigger_date").between(lit_date(first), lit_date(last)))
 
 
 def dunning_candidates(first: dt.date, last: dt.date, policy: Policy = DEFAULT_POLICY) -> list[tuple]:

@@ -418,8 +418,7 @@ def entitlement_windows(b: Book, open_end: dt.date, grace_first: dt.date = dt.da
     acts = (activation.light_windows(b.coverage).where(F.col("activates"))
             .select("customer_id", F.col("light_start_date").alias("start"),
                     F.coalesce("light_end_date", lit_date(open_end)).alias("end")))
-    g = (grace.payment_grace(b.terms, b.daily, grace_first, grace_last)
-         .unionByName(grace.monthly_grace(grace.grace_flags(b.terms, b.daily, grace_first, grace_last)))
+    g = (grace.payment_and_monthly_grace(b.terms, b.daily, grace_first, grace_last)
          .unionByName(grace.rolled_days(b.terms, EARLIEST, dt.date(9999, 12, 31)))
          .where(F.col("grace_month").between(lit_date(grace_first), lit_date(grace_last)))
          .select("customer_id", F.col("light_start_date").alias("start"), F.col("light_end_date").alias("end")))
@@ -523,8 +522,7 @@ def remaining_term(spark: SparkSession, root: str, run_date: dt.date = RUN_DATE)
 def grace_usage_by_month(spark: SparkSession, root: str, first: dt.date = HALF_YEAR_FIRST,
                          last: dt.date = RUN_DATE) -> DataFrame:
     b = Book(spark, root)
-    rows = (grace.payment_grace(b.terms, b.daily, first, last)
-            .unionByName(grace.monthly_grace(grace.grace_flags(b.terms, b.daily, first, last)))
+    rows = (grace.payment_and_monthly_grace(b.terms, b.daily, first, last)
             .unionByName(grace.rolled_days(b.terms, EARLIEST, dt.date(9999, 12, 31))
                          .where(F.col("grace_month").between(lit_date(first), lit_date(last)))))
     return grace.grace_usage_by_month(rows)

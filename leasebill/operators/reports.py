@@ -144,7 +144,13 @@ def payment_allocation(terms: DataFrame, ledger: DataFrame, through: dt.date) ->
 
 
 def merge_intervals(windows: DataFrame) -> DataFrame:
-    """Union of each customer's [start, end] day intervals as disjoint runs."""
+    """Union of each customer's [start, end] day intervals as disjoint runs.
+
+    Intervals sharing a start day are first reduced to the longest one (a
+    map-side combined aggregation), so a customer with thousands of payment
+    windows that all start on the same day (an unlocked system) reaches the
+    ordered window as a handful of rows."""
+    windows = windows.groupBy("customer_id", "start").agg(F.max("end").alias("end"))
     w = Window.partitionBy("customer_id").orderBy("start", "end")
     prev_end = F.max("end").over(w.rowsBetween(Window.unboundedPreceding, -1))
     runs = (windows.withColumn("_new", F.when(prev_end.isNull() | (F.col("start") > prev_end), 1).otherwise(0))

@@ -7,13 +7,16 @@ places of two signatures estimates the Jaccard similarity of the texts.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType
 
 from leasebill.llm.shingles import shingle_sets
 
@@ -40,20 +43,49 @@ def signatures(texts: pa.Array) -> np.ndarray:
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The share of equal places of two signatures, row by row."""
     return (a == b).mean(axis=1)
 
 
+def _hexadecimal(marks: np.ndarray) -> pa.Array:
+    return pa.array([row.astype(">u2").tobytes().hex() for row in marks], pa.string())
+
+
 def fingerprints(docs: DataFrame) -> DataFrame:
     """doc_id and the fingerprint (hexadecimal signature) of every whole text; null counts as empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marks = [row.astype(">u2").tobytes().hex() for row in signatures(batch["text"])]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(marks, pa.string())], ["doc_id", "fingerprint"])
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], _hexadecimal(signatures(batch["text"]))], ["doc_id", "fingerprint"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, fingerprint string")
 
 
-@F.pandas_udf("double")
+def compared_fingerprints(texts: DataFrame, other: str, third: str) -> DataFrame:
+    """Fingerprints of each row's ``text`` and of column ``other``, and how alike the text is to ``other`` and ``third``.
+
+    Returns doc_id, n_chars, {other}_sha256, fingerprint, {other}_fingerprint, near_{other} and near_{third}.
+    Texts that recur within a batch are fingerprinted once.
+    """
+    columns = [("doc_id", "long"), ("n_chars", "long"), (f"{other}_sha256", "string"), ("fingerprint", "string"),
+               (f"{other}_fingerprint", "string"), (f"near_{other}", "double"), (f"near_{third}", "double")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 1000):
+                part = batch.slice(at, 1000)
+                encoded = pa.chunked_array([part["text"], part[other], part[third]]).combine_chunks().dictionary_encode()
+                a, b, c = np.split(signatures(encoded.dictionary)[encoded.indices.to_numpy()], 3)
+                digests = [hashlib.sha256(t or b"").hexdigest() for t in part[other].cast(pa.binary()).to_pylist()]
+                yield pa.RecordBatch.from_arrays(
+                    [part["doc_id"], pc.utf8_length(part["text"]).cast(pa.int64()), pa.array(digests, pa.string()),
+                     _hexadecimal(a), _hexadecimal(b), pa.array(likeness(a, b)), pa.array(likeness(a, c))],
+                    [name for name, _ in columns])
+
+    filled = [F.coalesce(c, F.lit("")).alias(c) for c in ("text", other, third)]
+    return texts.select(F.col("doc_id").cast("long"), *filled).mapInArrow(run, ", ".join(" ".join(c) for c in columns))
+
+
+@F.pandas_udf(DoubleType())
 def jaccard(a: pd.Series, b: pd.Series) -> pd.Series:
     """The exact Jaccard similarity of the shingle sets of two texts; 0 if either has none."""
     values = []

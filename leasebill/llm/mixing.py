@@ -8,6 +8,7 @@ their targets. Only one sum per domain reaches the driver in each step.
 
 from __future__ import annotations
 
+import json
 import math
 from functools import reduce
 
@@ -74,7 +75,9 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], rows:
 def domain_posteriors(docs: DataFrame, model: dict) -> DataFrame:
     """doc_id, tokens (words) and the probability of every domain, one row per input row; null text is empty."""
     domains = list(model["odds"])
-    told = docs.sparkSession.createDataFrame(model["words"], ", ".join(["w string", *[f"`{d}` double" for d in domains[1:]]]))
+    fields = ", ".join(["w: string", *[f"`{d}`: double" for d in domains[1:]]])
+    listed = json.dumps([dict(zip(["w", *domains[1:]], word)) for word in model["words"]])
+    told = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(listed), f"array<struct<{fields}>>")))
     rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
     words = rows.select("doc_id", "row", F.explode(_words(F.col("text"))).alias("w"))
     sums = words.join(F.broadcast(told), "w", "left").groupBy("row", "doc_id").agg(
@@ -154,3 +157,10 @@ def mix_documents(docs: DataFrame, labels: DataFrame, shares: dict[str, float] =
     rated = fit_rates(staged(domain_posteriors(docs, model), "domain-posteriors"), shares)
     largest = max(shares, key=shares.get)
     return rated.withColumn("copies", copies(F.col("rate"), F.col(f"p_{largest}") >= 0.5))
+
+
+def mixed(docs: DataFrame, labels: DataFrame, shares: dict[str, float] = TARGET_SHARES) -> DataFrame:
+    """``docs`` with every document as often as its rate asks, all columns kept."""
+    drawn = mix_documents(docs, labels, shares).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
+    found = docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).where("copies > 0")
+    return found.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select(*docs.columns)

@@ -7,10 +7,8 @@ the mean and the maximum over all chunks give one probability.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,14 +130,11 @@ def fit_quality(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -
     return train([texts[i] for i in order], labels_[order]) if len(order) else ConvNet()
 
 
-def score_quality(docs: DataFrame, net: ConvNet) -> DataFrame:
-    """doc_id and score (0 to 1) of every whole text; null counts as empty; only the text matters."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 512):
-                part = batch.slice(at, 512)
-                texts = [t or b"" for t in part["text"].cast(pa.binary()).to_pylist()]
-                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(net.scores(texts), pa.float64())],
-                                                 ["doc_id", "score"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
+def quality_score(net: ConvNet):
+    """A column function: the quality (0 to 1) of a whole text; null counts as empty."""
+    @F.pandas_udf("double")
+    def score(texts: pd.Series) -> pd.Series:
+        raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
+        parts = [net.scores(raw[at:at + 512]) for at in range(0, len(raw), 512)]
+        return pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
+    return score

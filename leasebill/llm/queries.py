@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasebill.llm import exact_dedup, html_text, mixing, packing, quality, secret_scan, token_files
+from leasebill.llm import exact_dedup, html_text, jaccard_join, mixing, packing, quality, secret_scan, token_files
 from leasebill.llm.encoding import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary_path
 from leasebill.llm.staging import read_table
 from leasebill.session import run_dir
 
-HELD_OUT = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+def held_out() -> Column:
+    """A fifth of the ids, which no classifier learns from; a null id is not one of them."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
 
 
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,12 +34,17 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """The quality of every document; a fifth of the ids is held out of training."""
     docs = read_table(spark, folder, "documents")
-    net = quality.fit_quality(docs, read_table(spark, folder, "labels").where(~HELD_OUT))
-    return quality.score_quality(docs, net).select(
-        "doc_id", F.coalesce(HELD_OUT, F.lit(False)).alias("held_out"), "score",
+    net = quality.fit_quality(docs, read_table(spark, folder, "labels").where(~held_out()))
+    return docs.select("doc_id", held_out().alias("held_out"), quality.quality_score(net)("text").alias("score")).select(
+        "doc_id", "held_out", "score",
         (F.col("score") >= quality.ACCEPTED).cast("int").alias("predicted"))
 
 
+def similarity_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to."""
+    return jaccard_join.similar_classes(read_table(spark, folder, "documents"))
+
+
 def mixing_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document should be seen for the domains to get their shares of all tokens."""
     return mixing.mix_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))

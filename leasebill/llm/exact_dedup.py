@@ -15,8 +15,10 @@ from pyspark.sql import functions as F
 from leasebill.llm.staging import staged
 from leasebill.session import run_dir
 
-_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE = "spark.sql.streaming.stateStore."
+# State on disk, without the megabytes that each of many small stores would reserve ahead.
+_ON_DISK = {_STATE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            _STATE + "rocksdb.allowFAllocate": "false"}
 
 
 def sha256(text):
@@ -32,8 +34,9 @@ class DigestIndex:
     def add(self, digests: DataFrame) -> DataFrame:
         """Takes in one delivery (doc_id, text_sha256, located_in); a restart resumes where it stopped."""
         digests.write.mode("append").parquet(self.feed)
-        before = self.spark.conf.get(_PROVIDER)
-        self.spark.conf.set(_PROVIDER, _ROCKSDB)
+        before = {k: self.spark.conf.get(k, None) for k in _ON_DISK}
+        for key, value in _ON_DISK.items():
+            self.spark.conf.set(key, value)
         try:
             stream = self.spark.readStream.schema(digests.schema).parquet(self.feed)
             held = stream.groupBy("text_sha256").agg(
@@ -42,7 +45,8 @@ class DigestIndex:
                      .option("checkpointLocation", self.checkpoint).start())
             query.awaitTermination()
         finally:
-            self.spark.conf.set(_PROVIDER, before)
+            for key, value in before.items():
+                self.spark.conf.unset(key) if value is None else self.spark.conf.set(key, value)
         return self.table()
 
     def table(self) -> DataFrame:

@@ -144,19 +144,19 @@ def device_payloads(payment_rows: DataFrame, grace_rows: DataFrame, devices: Dat
 def activation_reconciliation(activations: DataFrame, acks: DataFrame) -> DataFrame:
     """Activations that no acknowledgement shows as accepted, with the number
     of attempts and the latest status."""
+    # One row per acknowledged window, so that repeated windows do not multiply with their acknowledgements.
     a = (acks.where(F.col("activation_reason") == "PAYMENT")
-         .select("customer_id", F.col("light_start_date").alias("_s"), F.col("light_end_date").alias("_e"),
-                 F.upper("status").alias("_status"), F.upper(F.trim("status")).alias("_norm"), "sent_at", "ack_id"))
+         .groupBy("customer_id", F.col("light_start_date").alias("_s"), F.col("light_end_date").alias("_e"))
+         .agg(F.count("ack_id").cast("int").alias("attempts"),
+              F.max_by(F.upper("status"), F.struct("sent_at", "ack_id")).alias("last_status"),
+              F.max(F.coalesce(F.upper(F.trim("status")) == "ACCEPTED", F.lit(False))).alias("_accepted")))
     cond = ((activations["customer_id"] == a["customer_id"])
             & (activations["light_start_date"] == a["_s"])
             & activations["light_end_date"].eqNullSafe(a["_e"]))
     j = activations.join(a, cond, "left").drop(a["customer_id"])
-    latest = F.max_by(F.col("_status"), F.struct("sent_at", "ack_id"))
-    agg = (j.groupBy("customer_id", "payment_hour", "light_start_date", "light_end_date")
-           .agg(F.count("ack_id").cast("int").alias("attempts"),
-                latest.alias("last_status"),
-                F.max(F.coalesce(F.col("_norm") == "ACCEPTED", F.lit(False))).alias("_accepted")))
-    return agg.where(~F.col("_accepted")).drop("_accepted")
+    return j.where(~F.coalesce("_accepted", F.lit(False))).select(
+        "customer_id", "payment_hour", "light_start_date", "light_end_date",
+        F.coalesce("attempts", F.lit(0)).alias("attempts"), "last_status")
 
 
 def late_payment_restatement(first: DataFrame, final: DataFrame) -> DataFrame:

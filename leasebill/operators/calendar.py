@@ -77,7 +77,7 @@ def billing_calendar(terms: DataFrame, through: dt.date, policy: Policy = DEFAUL
     """One row per contract and month from the registration month through
     ``through``, with month length, billable days, whether the month is
     billed, its charge and the running count of months billed."""
-    months = (terms.where(F.col("registration_date") <= lit_date(through))
+    months = (terms.where(F.trunc("registration_date", "month") <= lit_date(through))
               .withColumn("billing_month_start", F.explode(F.sequence(
                   F.trunc("registration_date", "month"), lit_date(through).cast("date"),
                   F.expr("INTERVAL 1 MONTH")))))

@@ -43,27 +43,19 @@ def plan_price(plans_col: str, asof_col: str, year: F.Column | int) -> F.Column:
 
 def plan_price_or_last_year(plans_col: str, asof_col: str, year: F.Column) -> F.Column:
     """Like ``plan_price`` but falls back to the largest plan year available
-    (at the latest effective date not after ``asof``) beyond the plan's end."""
+    (at the latest effective date not after ``asof``) where the year is missing."""
     applicable = _applicable(plans_col, asof_col)
     last = F.array_max(F.transform(applicable, lambda p: F.struct(
         p["plan_year"].alias("y"), p["effective_from"].alias("e"), p["monthly_emi"].alias("m"))))
-    return F.coalesce(plan_price(plans_col, asof_col, year), F.when(year > last["y"], last["m"]))
-
-
-# Products whose plan arrays may be broadcast; beyond this the lookup is a
-# shuffle join like any other.
-MAX_BROADCAST_PRODUCTS = 100_000
+    return F.coalesce(plan_price(plans_col, asof_col, year), last["m"])
 
 
 def with_plans(contracts: DataFrame, price_plans: DataFrame) -> DataFrame:
     """Attach each contract's product plan array and the normalised
-    ``product_code``. The folded plan table (one row per product) is
-    broadcast after its size is checked against ``MAX_BROADCAST_PRODUCTS``."""
-    plans = plans_by_product(price_plans)
-    small = plans.limit(MAX_BROADCAST_PRODUCTS + 1).count() <= MAX_BROADCAST_PRODUCTS
-    side = F.broadcast(plans) if small else plans
+    ``product_code``. The folded plan table has one row per product; Spark
+    broadcasts it once it has measured it as small."""
     return (contracts.withColumn("product_code", product_code(F.col("product")))
-            .join(side, F.col("product_code") == F.col("plan_product"), "left")
+            .join(plans_by_product(price_plans), F.col("product_code") == F.col("plan_product"), "left")
             .drop("plan_product"))
 
 

@@ -114,6 +114,8 @@ def payment_allocation(terms: DataFrame, ledger: DataFrame, through: dt.date) ->
     pays = (ledger.select("customer_id", "payment_id", "paid_at", "amount")
             .withColumn("_day", F.col("paid_at").cast("date")))
     lined = chunked_running_totals(pays, "customer_id", "_day", ["paid_at", "payment_id"], "amount", "_b")
+    # Back to the precision of money: a wider total would cost the division below its decimals.
+    lined = lined.withColumn("_b", F.col("_b").cast(MONEY))
     j = lined.join(t, "customer_id").withColumn("_a", F.col("_b") - F.col("amount"))
     fa, e, kmax = F.col("first_billable_amount"), F.col("monthly_emi"), F.col("_k_max")
 

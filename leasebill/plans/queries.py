@@ -192,7 +192,7 @@ def payment_trigger(spark: SparkSession, root: str,
                     hours: tuple[dt.datetime, dt.datetime] = TRIGGER_HOURS) -> DataFrame:
     b = Book(spark, root)
     history = b.with_payments(b.payments.where(F.col("paid_at") < lit_ntz(hours[1])))
-    assigned = devices.device_assignment(b.sources.devices(), hours[1].date())
+    assigned = devices.device_assignment(b.sources.devices(), hours[1])
     return activation.payment_trigger(history.hourly, b.terms, assigned, hours[0], hours[1])
 
 

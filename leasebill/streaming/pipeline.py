@@ -87,11 +87,12 @@ class PaymentPipeline:
     def _append(self, name: str, rows: DataFrame, key: list[str], partition_by: str | None = None) -> None:
         append_new(rows, self.path(name), key, partition_by)
 
-    def _read_through(self) -> dt.datetime | None:
+    def _read_through(self, batch_id: int) -> dt.datetime | None:
+        """How far arrivals had been read before ``batch_id``, also when that batch is replayed."""
         progress = self.read("progress", PROGRESS)
         if progress is None:
             return None
-        return progress.agg(F.max("read_through")).first()[0]
+        return progress.where(F.col("batch_id") < batch_id).agg(F.max("read_through")).first()[0]
 
     # ------------------------------------------------------------ batches
 
@@ -105,11 +106,12 @@ class PaymentPipeline:
                      partition_by="paid_month")
         self._append("quarantine", ingest.payment_quarantine(batch, ids), ["payment_id"])
         batch_max = batch.agg(F.max("ingested_at")).first()[0]
-        previous = self._read_through()
+        previous = self._read_through(batch_id)
         through = max([t for t in (batch_max, previous) if t is not None], default=None)
+        self._refresh(staged, batch_id, previous, through)
+        # Last: a batch that stopped half way has to find its hours still open.
         if through is not None:
             self._append("progress", self.spark.createDataFrame([(through, batch_id)], PROGRESS), ["batch_id"])
-        self._refresh(staged, batch_id, previous, through)
 
     def _refresh(self, staged: DataFrame, batch_id: int, previous: dt.datetime | None,
                  through: dt.datetime | None) -> None:
@@ -180,8 +182,8 @@ class PaymentPipeline:
     def close_hours(self, through: dt.datetime, batch_id: int) -> None:
         """Close every hour ending at or before ``through`` (the wall clock,
         when no newer file has arrived) and emit its instructions."""
-        self._append("progress", self.spark.createDataFrame([(through, batch_id)], PROGRESS), ["batch_id"])
         self.emit_windows(self.ledger().select("customer_id").distinct(), through, batch_id)
+        self._append("progress", self.spark.createDataFrame([(through, batch_id)], PROGRESS), ["batch_id"])
 
     # ------------------------------------------------------------ driving
 

@@ -32,7 +32,7 @@ from leasebill.llm.shingles import shingle_sets
 from leasebill.llm.staging import staged
 
 PERCENT = 80
-TOKENS_PER_TASK = 2_000_000
+TOKENS_PER_TASK = 400_000
 BLOCK = 256
 BROADCAST_IDS = 2_000_000
 

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 WIDTH = 5
+BYTES_AT_ONCE = 1 << 21  # the hashes of a text take many times its size in memory
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
@@ -57,6 +59,15 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def shingle_sets(texts: pa.Array, width: int = WIDTH) -> list[np.ndarray]:
     """The sorted distinct shingle hashes of every text; null counts as an empty text."""
+    sets: list[np.ndarray] = []
+    parts = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64)) // BYTES_AT_ONCE
+    cuts = [0, *(np.flatnonzero(np.diff(parts)) + 1).tolist(), len(texts)]
+    for start, end in zip(cuts, cuts[1:]):
+        sets += _shingle_sets(texts[start:end], width)
+    return sets
+
+
+def _shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
     hashes, words = word_hashes(texts)
     ends = np.cumsum(words)
     base = [np.uint64(pow(_WORD_BASE, k, 1 << 64)) for k in range(width + 1)]

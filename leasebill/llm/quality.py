@@ -16,7 +16,7 @@ EMBEDDED, WINDOW, STRIDE, FILTERS = 4, 8, 2, 32
 HALF_CHUNK = 256  # bytes; a chunk is two neighbouring halves, so chunks overlap by half
 LABELLED_ROWS = 6000
 ACCEPTED = 0.3
-_BLOCK = 4096  # half-chunks at a time
+_BLOCK = 128  # half-chunks at a time, so that their responses stay in the processor's cache
 
 
 def _laid_out(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
@@ -134,7 +134,7 @@ def quality_score(net: ConvNet):
     """A column function: the quality (0 to 1) of a whole text; null counts as empty."""
     @F.pandas_udf("double")
     def score(texts: pd.Series) -> pd.Series:
-        raw = [(t or "").encode("utf-8", "surrogatepass") for t in texts]
-        parts = [net.scores(raw[at:at + 512]) for at in range(0, len(raw), 512)]
+        parts = [net.scores([(t or "").encode("utf-8", "surrogatepass") for t in texts.iloc[at:at + 256]])
+                 for at in range(0, len(texts), 256)]
         return pd.Series(np.concatenate(parts) if parts else [], dtype="float64")
     return score

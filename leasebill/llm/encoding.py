@@ -32,7 +32,7 @@ class Encoder:
     most frequent ones, so later words are encoded again instead.
     """
 
-    def __init__(self, path: str, blank_sensitive: bool, cached: int = 1_200_000):
+    def __init__(self, path: str, blank_sensitive: bool, cached: int = 400_000):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"

@@ -21,7 +21,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from leasebill.functions.dates import hour_start, lit_ntz, month_start
@@ -119,26 +119,45 @@ def payment_trigger(hourly: DataFrame, terms: DataFrame, devices: DataFrame,
                     F.lit("PAYMENT").alias("activation_reason"), "device_serial"))
 
 
+def _day(column: str) -> Column:
+    return F.date_format(column, "yyyy-MM-dd")
+
+
+def with_instruction(rows: DataFrame, devices: DataFrame, key: list[Column]) -> DataFrame:
+    """Adds the installed device, an id that follows from ``key`` alone, and
+    the JSON body for the device control API. Rows without a device stay."""
+    payload = F.to_json(F.struct(
+        F.col("device_serial"), F.col("activation_reason").alias("reason"), _day("light_start_date").alias("start"),
+        _day("light_end_date").alias("end")), {"ignoreNullFields": "false"})
+    told = F.concat_ws("|", *[F.coalesce(k.cast("string"), F.lit("-")) for k in key])
+    return (rows.join(devices.select("customer_id", "device_serial"), "customer_id", "left")
+            .withColumn("instruction_id", F.sha2(told, 256)).withColumn("payload", payload))
+
+
 def device_payloads(payment_rows: DataFrame, grace_rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """One device instruction per (customer, reason, start, end): the JSON
-    body for the device control API and a deterministic instruction id."""
-    pay = payment_rows.select("customer_id", "activation_reason", "light_start_date", "light_end_date",
-                              F.col("payment_hour").alias("trigger_at"))
-    grace = grace_rows.select("customer_id", "activation_reason", "light_start_date", "light_end_date",
-                              F.col("trigger_date").cast("timestamp_ntz").alias("trigger_at"))
+    """One device instruction per (customer, reason, start, end), with its first trigger."""
     key = ["customer_id", "activation_reason", "light_start_date", "light_end_date"]
-    rows = pay.unionByName(grace).groupBy(*key).agg(F.min("trigger_at").alias("trigger_at"))
-    rows = rows.join(devices.select("customer_id", "device_serial"), "customer_id", "left")
-    fmt = "yyyy-MM-dd"
-    payload = F.to_json(F.struct(
-        F.col("device_serial"), F.col("activation_reason").alias("reason"),
-        F.date_format("light_start_date", fmt).alias("start"),
-        F.date_format("light_end_date", fmt).alias("end")), {"ignoreNullFields": "false"})
-    instruction_id = F.sha2(F.concat_ws("|", F.col("customer_id").cast("string"), F.col("activation_reason"),
-                                        F.coalesce(F.date_format("light_start_date", fmt), F.lit("-")),
-                                        F.coalesce(F.date_format("light_end_date", fmt), F.lit("-"))), 256)
-    return rows.select(*key, "trigger_at", "device_serial", instruction_id.alias("instruction_id"),
-                       payload.alias("payload"))
+    rows = triggers(payment_rows, "payment_hour").unionByName(triggers(grace_rows, "trigger_date"))
+    rows = rows.groupBy(*key).agg(F.min("trigger_at").alias("trigger_at"))
+    told = [F.col("customer_id"), F.col("activation_reason"), _day("light_start_date"), _day("light_end_date")]
+    return with_instruction(rows, devices, told).select(*key, "trigger_at", "device_serial", "instruction_id", "payload")
+
+
+def triggers(rows: DataFrame, at: str) -> DataFrame:
+    """Activation or grace windows with the time that triggered them; a date means its 00:00."""
+    return rows.select("customer_id", "activation_reason", F.col(at).cast("timestamp_ntz").alias("trigger_at"),
+                       "light_start_date", "light_end_date")
+
+
+def instructions(windows: DataFrame, devices: DataFrame) -> DataFrame:
+    """One device instruction per row of ``windows`` (see ``triggers``), in the instruction outbox's schema."""
+    told = [F.col("customer_id"), F.col("activation_reason"), F.col("trigger_at"), _day("light_start_date"),
+            _day("light_end_date")]
+    return with_instruction(windows, devices, told).select(*INSTRUCTION_COLUMNS)
+
+
+INSTRUCTION_COLUMNS = ["customer_id", "activation_reason", "trigger_at", "light_start_date", "light_end_date",
+                       "device_serial", "instruction_id", "payload"]
 
 
 def activation_reconciliation(activations: DataFrame, acks: DataFrame) -> DataFrame:

@@ -92,3 +92,14 @@ OUTBOX = T.StructType([
     T.StructField("due_date", T.DateType()),
     T.StructField("payment_link", T.StringType()),
 ])
+
+INSTRUCTIONS = T.StructType([
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("activation_reason", T.StringType()),
+    T.StructField("trigger_at", T.TimestampNTZType()),
+    T.StructField("light_start_date", T.DateType()),
+    T.StructField("light_end_date", T.DateType()),
+    T.StructField("device_serial", T.StringType()),
+    T.StructField("instruction_id", T.StringType()),
+    T.StructField("payload", T.StringType()),
+])

@@ -178,3 +178,44 @@ def test_device_payload_shape(spark, t_tables):
     assert body == {"device_serial": "CU0000000001", "reason": "PAYMENT", "start": "2026-05-24", "end": "2026-06-30"}
     assert json.loads(rows[1].payload)["device_serial"] is None
     assert rows[0].instruction_id != rows[1].instruction_id
+
+
+def _content(spark, path):
+    return sorted((tuple(r) for r in spark.read.parquet(path).collect()), key=str)
+
+
+def test_grace_trigger_sends_windows_and_notices_once(spark, n_tables, scratch):
+    instructions, messages = scratch + "/instructions", scratch + "/messages"
+    june = (D(2026, 6, 1), D(2026, 6, 30))
+    rows = jobs.run_grace_trigger(spark, n_tables, instructions, messages, *june)
+    sent, told = _content(spark, instructions), _content(spark, messages)
+    assert len(sent) == rows.count() > 0
+    notices = Q.dunning_notices(spark, n_tables, *june)
+    assert len(told) == notices.count() > 0
+    jobs.run_grace_trigger(spark, n_tables, instructions, messages, D(2026, 6, 4), D(2026, 6, 30))
+    assert (_content(spark, instructions), _content(spark, messages)) == (sent, told)
+
+
+@pytest.mark.parametrize("job, query", [(jobs.run_bill_statements, Q.bill_statements),
+                                        (jobs.run_lifecycle_messages, Q.lifecycle_messages)])
+def test_message_jobs_send_once(spark, n_tables, scratch, job, query):
+    path, dates = scratch + "/messages", (D(2026, 4, 1), D(2026, 7, 31))
+    rows = job(spark, n_tables, path, *dates)
+    want = query(spark, n_tables, *dates)
+    assert rows.columns == want.columns and sorted(rows.collect(), key=str) == sorted(want.collect(), key=str)
+    sent = _content(spark, path)
+    assert len(sent) == rows.count() > 0
+    job(spark, n_tables, path, *dates)
+    assert _content(spark, path) == sent
+
+
+def test_instruction_outbox_equals_one_run(spark, n_tables):
+    import json
+    several = jobs.instruction_outbox(spark, n_tables)
+    once = jobs.instruction_outbox(spark, n_tables, runs=((D(2026, 6, 1), D(2026, 6, 30)),))
+    assert several.schema == schemas.INSTRUCTIONS
+    rows = several.collect()
+    assert sorted(rows, key=str) == sorted(once.collect(), key=str)
+    assert {r.activation_reason for r in rows} > {"PAYMENT"}
+    assert len({r.instruction_id for r in rows}) == len({(r.customer_id, r.activation_reason, r.trigger_at) for r in rows}) == len(rows)
+    assert all(list(json.loads(r.payload)) == ["device_serial", "reason", "start", "end"] for r in rows)

@@ -1,11 +1,11 @@
 """Hourly payment buckets as a stateful Structured Streaming aggregation.
 
-The stream is de-duplicated on ``payment_id`` within the watermark and
-aggregated per customer and one-hour event-time window. The watermark delay
-is longer than the latest a payment may arrive, so late rows still land in
-their hour, and state older than the delay is dropped. Each micro-batch emits
-the buckets it changed (update mode) into a change log keyed by bucket and
-batch; the latest row per bucket is the current state.
+The stream is de-duplicated on ``payment_id`` and aggregated per customer and
+one-hour event-time window. There is no watermark: a payment counts in its hour
+however late it arrives and in whatever order files are read. The state, one
+entry per payment and per bucket, therefore never expires and is kept on disk.
+Each micro-batch emits the buckets it changed (update mode) into a change log
+keyed by bucket and batch; the latest row per bucket is the current state.
 
 Event-time windows are aligned to whole hours of the session time zone's UTC
 offset, so the session must run in UTC (as ``RECOMMENDED_CONF`` sets) for
@@ -22,15 +22,18 @@ from leasebill.sources.ingest import row_is_valid
 from leasebill.sources.sinks import append_new, read_table
 
 KEY = ["customer_id", "payment_hour"]
+_STATE = "spark.sql.streaming.stateStore."
+# State on disk, without the megabytes that each of many small stores would reserve ahead.
+_ON_DISK = {_STATE + "providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            _STATE + "rocksdb.allowFAllocate": "false"}
 
 
-def hourly_stream(payments: DataFrame, contract_ids: DataFrame, delay: str = "8 days") -> DataFrame:
+def hourly_stream(payments: DataFrame, contract_ids: DataFrame) -> DataFrame:
     """Streaming hourly buckets of valid payments (a streaming DataFrame)."""
     rows = (payments.where(row_is_valid(payments))
             .join(contract_ids.select("customer_id"), "customer_id", "left_semi")
             .withColumn("event_time", F.col("paid_at").cast("timestamp"))
-            .withWatermark("event_time", delay)
-            .dropDuplicatesWithinWatermark(["payment_id"]))
+            .dropDuplicates(["payment_id"]))
     return (rows.groupBy("customer_id", F.window("event_time", "1 hour").alias("w"))
             .agg(F.sum("amount").cast(schemas.MONEY).alias("amount_in_hour"),
                  F.count(F.lit(1)).cast("int").alias("payments_in_hour"),
@@ -40,18 +43,26 @@ def hourly_stream(payments: DataFrame, contract_ids: DataFrame, delay: str = "8
 
 
 def run_hourly_stream(spark: SparkSession, landing: str, contract_ids: DataFrame, log_path: str,
-                      checkpoint: str, files_per_batch: int = 1, delay: str = "8 days") -> None:
-    """Process every landed payment file, appending changed buckets to the
-    change log, then stop (a restart resumes from the checkpoint)."""
-    stream = spark.readStream.schema(schemas.PAYMENTS).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+                      checkpoint: str) -> None:
+    """Process every landed payment file in one micro-batch, appending changed
+    buckets to the change log, then stop (a restart resumes from the
+    checkpoint)."""
+    stream = spark.readStream.schema(schemas.PAYMENTS).parquet(landing)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         append_new(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_path, [*KEY, "batch_id"],
                    partition_by="batch_id")
 
-    q = (hourly_stream(stream, contract_ids, delay).writeStream.outputMode("update")
-         .foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    q.awaitTermination()
+    before = {k: spark.conf.get(k, None) for k in _ON_DISK}
+    for key, value in _ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        q = (hourly_stream(stream, contract_ids).writeStream.outputMode("update")
+             .foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+        q.awaitTermination()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def hourly_view(spark: SparkSession, log_path: str) -> DataFrame | None:

@@ -8,10 +8,11 @@ their targets. Only one sum per domain reaches the driver in each step.
 
 from __future__ import annotations
 
-import json
-import math
 from functools import reduce
 
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,7 +23,8 @@ TARGET_SHARES = {"clean": 0.98, "poor": 0.01, "toxic": 0.01}
 LABELLED_ROWS = 20_000
 MARKS = "!%$&*#|"
 COMMON = 0.02  # share of a domain's documents that have the word
-TELLING = 4.0  # difference of the logarithms of such shares
+LEAST_DOCUMENTS = 5  # that have the word, in the same domain
+SMOOTHING = 0.001  # cost of the squared weights of words
 STEPS = 40
 TOLERANCE = 1e-4
 
@@ -33,65 +35,59 @@ def domain_of_label() -> Column:
 
 
 def _words(text: Column) -> Column:
-    """Lower-case words without full stops and commas; other marks are words of their own. May hold empty ones."""
+    """Lower-case words without full stops and commas; other marks are words of their own."""
     plain = F.lower(F.coalesce(text, F.lit("")))
     for mark in "\n.,":
         plain = F.replace(plain, F.lit(mark), F.lit(" "))
     for mark in MARKS:
         plain = F.replace(plain, F.lit(mark), F.lit(f" {mark} "))
-    return F.split(plain, " ")
+    return F.array_remove(F.split(plain, " "), "")
 
 
-def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str], rows: int = LABELLED_ROWS) -> dict:
-    """Telling words with their weight for each domain, and the domains' log odds, all against the first domain.
+def _traits(words: Column) -> Column:
+    """A text's different words, and the share of repeated ones in tenths as one more."""
+    different = F.array_distinct(words)
+    repeated = F.floor(10 * (1 - F.size(different) / F.greatest(F.lit(1), F.size(words))))
+    return F.concat(different, F.array(F.concat(F.lit("repeated "), repeated.cast("string"))))
 
-    Fitted on at most ``rows`` rows of ``labelled`` (doc_id, domain). A word
-    tells if it is common in a domain and many times rarer in the other, which
-    leaves out words that only a group of near copies shares. As it has to be
-    in a fiftieth of a domain's documents, the words are few. Documents without
-    any such word have odds of their own.
+
+def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str],
+                rows: int = LABELLED_ROWS) -> tuple[CountVectorizerModel, LogisticRegressionModel]:
+    """A logistic regression of the domain on the traits of a text, as a vectorizer and a classifier.
+
+    Fitted on at most ``rows`` rows of ``labelled`` (doc_id, domain). Every
+    trait that is common in some domain has a weight; smoothing keeps weights
+    small where few documents speak for them. Each domain also has one
+    document without traits, so that none is impossible.
     """
     chosen = labelled.where(F.col("doc_id").isNotNull() & F.col("domain").isin(domains)) \
         .orderBy(F.xxhash64("doc_id")).limit(rows)
-    counted = {r["domain"]: r["count"] for r in chosen.groupBy("domain").count().collect()}
-    sizes = {d: counted.get(d, 0) + 1 for d in domains}
-    share = {d: (F.col(d) + 0.5) / sizes[d] for d in domains}
-    first = domains[0]
-    weight = {d: F.log(share[d] / share[first]) for d in domains[1:]}
-    tells = reduce(lambda a, b: a | b, [
-        (F.greatest(share[d], share[first]) >= COMMON) & (F.abs(weight[d]) >= TELLING) for d in domains[1:]])
-    found = docs.join(F.broadcast(chosen), "doc_id").select(
-        "domain", "doc_id", F.explode(F.array_distinct(_words(F.col("text")))).alias("w")).where("w != ''")
-    words = found.groupBy("w").pivot("domain", domains).count().na.fill(0).where(tells).select(
-        "w", *[F.when(F.greatest(share[d], share[first]) >= COMMON, weight[d]).otherwise(0.0).alias(d) for d in domains[1:]])
-    told = [tuple(r) for r in words.collect()]
-    some = found.where(F.col("w").isin([w for w, *_ in told])).groupBy("domain").agg(F.countDistinct("doc_id").alias("n"))
-    with_some = {r["domain"]: r["n"] for r in some.collect()}
-    none = {d: sizes[d] - with_some.get(d, 0) for d in domains}
-    return {"words": told, "odds": {d: math.log(sizes[d] / sizes[first]) for d in domains},
-            "odds without": {d: math.log(none[d] / none[first]) for d in domains}}
-
-
-def domain_posteriors(docs: DataFrame, model: dict) -> DataFrame:
+    sizes = {r["domain"]: r["count"] for r in chosen.groupBy("domain").count().collect()}
+    found = staged(docs.join(F.broadcast(chosen), "doc_id").select("domain", _traits(_words(F.col("text"))).alias("traits")),
+                   "labelled-traits")
+    common = reduce(lambda a, b: a | b, [F.col(d) >= max(LEAST_DOCUMENTS, COMMON * sizes.get(d, 0)) for d in domains])
+    counts = found.select("domain", F.explode("traits").alias("t")).groupBy("t").pivot("domain", domains).count().na.fill(0)
+    traits = sorted(r["t"] for r in counts.where(common).select("t").collect())
+    vectorizer = CountVectorizerModel.from_vocabulary(traits or [" "], "traits", "vector", binary=True)
+    blank = docs.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, domains))).alias("domain"),
+                                              F.array().cast("array<string>").alias("traits"))
+    numbered = found.unionByName(blank).withColumn("label", F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1.0)
+    regression = LogisticRegression(featuresCol="vector", family="multinomial", regParam=SMOOTHING, standardization=False)
+    return vectorizer, regression.fit(vectorizer.transform(numbered.coalesce(8)).select("vector", "label"))
+
+
+def domain_posteriors(docs: DataFrame, model: tuple[CountVectorizerModel, LogisticRegressionModel],
+                      domains: list[str]) -> DataFrame:
     """doc_id, tokens (words) and the probability of every domain, one row per input row; null text is empty."""
-    domains = list(model["odds"])
-    fields = ", ".join(["w: string", *[f"`{d}`: double" for d in domains[1:]]])
-    listed = json.dumps([dict(zip(["w", *domains[1:]], word)) for word in model["words"]])
-    told = docs.sparkSession.range(1).select(F.inline(F.from_json(F.lit(listed), f"array<struct<{fields}>>")))
-    rows = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text")
-    words = rows.select("doc_id", "row", F.explode(_words(F.col("text"))).alias("w"))
-    sums = words.join(F.broadcast(told), "w", "left").groupBy("row", "doc_id").agg(
-        F.sum((F.length("w") > 0).cast("long")).alias("tokens"),
-        *[F.sum(d).alias(d) for d in domains[1:]])
-    scores = [F.lit(0.0)] + [
-        F.coalesce(F.col(d) + model["odds"][d], F.lit(model["odds without"][d])) for d in domains[1:]]
-    top = F.greatest(*scores)
-    parts = [F.exp(s - top) for s in scores]
-    whole = reduce(lambda a, b: a + b, parts)
+    vectorizer, classifier = model
+    words = docs.select("doc_id", _words(F.col("text")).alias("words"))
+    traits = words.select("doc_id", F.size("words").cast("long").alias("tokens"), _traits(F.col("words")).alias("traits"))
+    found = classifier.transform(vectorizer.transform(traits)).select(
+        "doc_id", "tokens", vector_to_array("probability").alias("p"))
     # Rounded, so that alike documents can be counted together.
-    rounded = [F.round(p / whole, 3) for p in parts[1:]]
-    return sums.select("doc_id", "tokens", (1 - reduce(lambda a, b: a + b, rounded)).alias(f"p_{domains[0]}"),
-                       *[p.alias(f"p_{d}") for d, p in zip(domains[1:], rounded)])
+    rounded = [F.round(F.col("p")[k], 3) for k in range(1, len(domains))]
+    return found.select("doc_id", "tokens", (1 - reduce(lambda a, b: a + b, rounded)).alias(f"p_{domains[0]}"),
+                        *[p.alias(f"p_{d}") for d, p in zip(domains[1:], rounded)])
 
 
 def target_tokens(mass: dict[str, float], shares: dict[str, float]) -> dict[str, float]:
@@ -148,13 +144,13 @@ def copies(rate: Column, favoured: Column) -> Column:
 def mix_documents(docs: DataFrame, labels: DataFrame, shares: dict[str, float] = TARGET_SHARES) -> DataFrame:
     """Posteriors, rate and copies of every row of ``docs`` (doc_id, text), given ``labels`` (doc_id, quality, toxic).
 
-    Texts without words have the labels' overall probabilities and no weight.
+    Texts without words have no weight.
     A domain without any tokens stays without. Repeated rows and null ids get
     rates like any other; other columns are ignored.
     """
     labelled = labels.select("doc_id", domain_of_label().alias("domain"))
     model = fit_domains(docs.select("doc_id", "text"), labelled, list(shares))
-    rated = fit_rates(staged(domain_posteriors(docs, model), "domain-posteriors"), shares)
+    rated = fit_rates(staged(domain_posteriors(docs, model, list(shares)), "domain-posteriors"), shares)
     largest = max(shares, key=shares.get)
     return rated.withColumn("copies", copies(F.col("rate"), F.col(f"p_{largest}") >= 0.5))
 

@@ -1,15 +1,17 @@
 """Mixes documents so that each domain gets its share of all tokens.
 
 A classifier fitted on labelled documents gives every document a probability
-for each domain. Distributed least squares then finds a nonnegative rate per
+for each domain. Distributed least squares then finds a positive rate per
 document, close to one, for which the expected tokens of the domains match
-their targets. Only one sum per domain reaches the driver in each step.
+their targets. Only a few sums per domain reach the driver in each step.
 """
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
+import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import vector_to_array
@@ -25,8 +27,10 @@ MARKS = "!%$&*#|"
 COMMON = 0.02  # share of a domain's documents that have the word
 LEAST_DOCUMENTS = 5  # that have the word, in the same domain
 SMOOTHING = 0.001  # cost of the squared weights of words
-STEPS = 40
-TOLERANCE = 1e-4
+TOLERANCE = 1e-5  # of all tokens
+SLACK = 1e-6  # weight of rates close to one against a gap to the targets
+
+_log = logging.getLogger(__name__)
 
 
 def domain_of_label() -> Column:
@@ -97,41 +101,61 @@ def target_tokens(mass: dict[str, float], shares: dict[str, float]) -> dict[str,
     return {d: total * s for d, s in shares.items()}
 
 
-def _rate_after(steps: list[list[float]], p: list[Column]) -> Column:
-    """A document's rate after all ``steps``, each a number per domain; never below zero."""
-    if not steps:
-        return F.lit(1.0)
-    taken = F.array(*[F.array(*map(F.lit, s)) for s in steps])
-    return F.aggregate(taken, F.lit(1.0), lambda rate, s: F.greatest(
-        F.lit(0.0), rate - reduce(lambda a, b: a + b, [p[k] * s[k] for k in range(len(p))])))
+def _rate(prices: np.ndarray, p: list[Column]) -> Column:
+    """A document's rate, given a price per domain: always above zero, and one if nothing has a price."""
+    return F.exp(-reduce(lambda a, b: a + b, [x * float(price) for x, price in zip(p, prices)]))
 
 
-def fit_rates(posteriors: DataFrame, shares: dict[str, float], steps: int = STEPS) -> DataFrame:
+def fit_rates(posteriors: DataFrame, shares: dict[str, float]) -> DataFrame:
     """Adds ``rate``: how often each document should be seen.
 
-    Projected gradient descent on the squared distance between the domains'
-    expected and wanted tokens. Each document's step is scaled by its tokens
-    and each domain's by its mass, so neither long texts nor large domains
-    dominate. Documents with the same probabilities have the same rate and are
-    summed up beforehand. All rates follow from the short list of steps taken.
+    The rates have the least squared distance between the domains' expected
+    and wanted tokens, and of all such rates they are the closest to one in
+    relative entropy, which thins documents out but drops none. They follow
+    from one price per domain, found by Newton steps that are halved until
+    they help. Documents with the same probabilities have the same rate and
+    are summed up beforehand. Targets that no rates can meet are logged.
     """
     domains = list(shares)
     p = [F.col(f"p_{d}") for d in domains]
     alike = staged(posteriors.groupBy(*p).agg(F.sum("tokens").alias("tokens")), "alike-posteriors")
-
-    def expected(rate: Column) -> list[float]:
-        return list(alike.agg(*[F.coalesce(F.sum(F.col("tokens") * rate * x), F.lit(0.0)) for x in p]).first())
-
-    mass = expected(F.lit(1.0))
-    wanted = list(target_tokens(dict(zip(domains, mass)), shares).values())
-    taken, now = [], mass
-    for _ in range(steps):
-        gaps = [a - b for a, b in zip(now, wanted)]
-        if max(map(abs, gaps)) <= TOLERANCE * sum(mass):
+    pairs = [(a, b) for a in range(len(p)) for b in range(a, len(p))]
+
+    def sums(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
+        """Expected tokens in all and per domain, and how those per domain fall with the prices."""
+        seen = F.col("tokens") * _rate(prices, p)
+        whole, *rest = alike.agg(*[F.coalesce(F.sum(seen * x), F.lit(0.0)) for x in (
+            F.lit(1.0), *p, *[p[a] * p[b] for a, b in pairs])]).first()
+        slopes = np.zeros((len(p), len(p)))
+        for (a, b), value in zip(pairs, rest[len(p):]):
+            slopes[a, b] = slopes[b, a] = value
+        return whole, np.array(rest[:len(p)]), slopes
+
+    prices = np.zeros(len(p))
+    total, now, slopes = sums(prices)
+    if not total:
+        return posteriors.withColumn("rate", F.lit(1.0))
+    wanted = np.array(list(target_tokens(dict(zip(domains, now.tolist())), shares).values()))
+    slack = SLACK * total
+    cost = lambda whole, at: whole + at @ wanted + slack / 2 * at @ at
+    whole = total
+    while np.abs(uphill := wanted - now + slack * prices).max() > TOLERANCE * total:
+        step, length = -np.linalg.solve(slopes + slack * np.eye(len(p)), uphill), 1.0
+        while True:
+            tried = prices + length * step
+            after = sums(tried)
+            if cost(after[0], tried) <= cost(whole, prices) + 1e-4 * length * (uphill @ step):
+                break
+            length /= 2
+            if length < 1e-9:  # no better prices within the precision of the sums
+                break
+        if length < 1e-9:
             break
-        taken.append([gap / m if m else 0.0 for gap, m in zip(gaps, mass)])
-        now = expected(_rate_after(taken, p))
-    return posteriors.withColumn("rate", _rate_after(taken, p))
+        prices, (whole, now, slopes) = tried, after
+    for domain, has, wants in zip(domains, now, wanted):
+        if abs(has - wants) > 1e-3 * total:
+            _log.warning("Domain %s gets %.0f expected tokens; its target of %.0f is out of reach", domain, has, wants)
+    return posteriors.withColumn("rate", _rate(prices, p))
 
 
 def copies(rate: Column, favoured: Column) -> Column:

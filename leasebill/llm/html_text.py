@@ -30,6 +30,7 @@ _ENDS |= {t: {"p"} for t in ("address article aside blockquote div dl fieldset f
                              "nav ol pre section table ul figure").split()}
 SCOPES = frozenset("article aside section main nav header footer div table ul ol dl td th form body html figure "
                    "blockquote fieldset".split())
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 _WORDS = re.compile(r"[a-z]+")
 _SPACE = re.compile(r"\s+")
 
@@ -50,7 +51,16 @@ class TreeBuilder(HTMLParser):
         self.root = Node("html")
         self.open = [self.root]
 
+    def _leave_head(self):
+        """Ends a head that has no end tag."""
+        for k, node in enumerate(self.open):
+            if node.tag == "head":
+                del self.open[k:]
+                break
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self._leave_head()
         ends = _ENDS.get(tag)
         if ends:
             k = len(self.open) - 1
@@ -78,6 +88,8 @@ class TreeBuilder(HTMLParser):
                 break
 
     def handle_data(self, data):
+        if self.open[-1].tag == "head" and data.strip():
+            self._leave_head()
         self.open[-1].children.append(data)
 
 

@@ -26,7 +26,7 @@ ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{12,}")
 HEX_RUN = re.compile(r"[0-9a-f]{32,}")
 SECRET_LENGTH = 8
 
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}(?![A-Za-z0-9+/_=-])")
+CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}(?![A-Za-z0-9+/_=-])")
 DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})\Z", re.I)
 UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}\Z", re.I)
 CHARS_PER_TOKEN = 2.0
@@ -64,7 +64,7 @@ def random_strings(text: str, vocabulary, threshold: float = CHARS_PER_TOKEN) ->
     found = []
     for m in CANDIDATE.finditer(text):
         run = m[0]
-        if run.isalpha() or run.strip("-_=+/") == "" or DIGEST.match(run) or UUID.match(run):
+        if run.strip("-_=+/") == "" or DIGEST.match(run) or UUID.match(run):
             continue
         if len(run) < threshold * len(vocabulary.encode_ordinary(run)):
             found.append((m.start(), "random", m.end()))

@@ -59,13 +59,14 @@ def fit_domains(docs: DataFrame, labelled: DataFrame, domains: list[str],
                 rows: int = LABELLED_ROWS) -> tuple[CountVectorizerModel, LogisticRegressionModel]:
     """A logistic regression of the domain on the traits of a text, as a vectorizer and a classifier.
 
-    Fitted on at most ``rows`` rows of ``labelled`` (doc_id, domain). Every
+    Fitted on at most ``rows`` rows of ``labelled`` (doc_id, domain) whose
+    documents are in ``docs``; labels of others count for nothing. Every
     trait that is common in some domain has a weight; smoothing keeps weights
     small where few documents speak for them. Each domain also has one
     document without traits, so that none is impossible.
     """
-    chosen = labelled.where(F.col("doc_id").isNotNull() & F.col("domain").isin(domains)) \
-        .orderBy(F.xxhash64("doc_id")).limit(rows)
+    present = labelled.where(F.col("domain").isin(domains)).join(docs.select("doc_id"), "doc_id", "left_semi")
+    chosen = staged(present.orderBy(F.xxhash64("doc_id")).limit(rows), "chosen-labels")
     sizes = {r["domain"]: r["count"] for r in chosen.groupBy("domain").count().collect()}
     found = staged(docs.join(F.broadcast(chosen), "doc_id").select("domain", _traits(_words(F.col("text"))).alias("traits")),
                    "labelled-traits")

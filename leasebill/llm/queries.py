@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from leasebill.llm import exact_dedup, html_text, jaccard_join, mixing, packing, quality, secret_scan, token_files
+from leasebill.llm import exact_dedup, html_text, jaccard_join, mixing, packing, quality, secret_scan, token_files, warc
 from leasebill.llm.encoding import BYTE_VOCABULARY, WORD_VOCABULARY, vocabulary_path
 from leasebill.llm.staging import read_table
 from leasebill.session import run_dir
@@ -60,3 +60,14 @@ def token_sequences(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every document in packed training sequences."""
     return packing.pack_documents(read_table(spark, folder, "documents"), vocabulary_path(BYTE_VOCABULARY))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Writes all pages as web archives, equal payloads once, and lists the records as read back from there."""
+    out = run_dir(spark, "page-archive")
+    warc.archive_pages(read_table(spark, folder, "pages"), out)
+    headers = "record_id string, record_type string, refers_to string, payload_digest string, payload_length long"
+    page = lambda c: F.substring_index(c, ":", -1).cast("long")
+    return warc.read_archive(spark, out, headers, verify=True).select(
+        page("record_id").alias("page_id"), F.col("payload_length").alias("payload_bytes"), "payload_digest", "record_type",
+        page("refers_to").alias("refers_to"))

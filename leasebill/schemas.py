@@ -103,3 +103,18 @@ INSTRUCTIONS = T.StructType([
     T.StructField("instruction_id", T.StringType()),
     T.StructField("payload", T.StringType()),
 ])
+
+
+def struct(**columns: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(name, kind) for name, kind in columns.items()])
+
+
+_HOUR = {"customer_id": T.LongType(), "payment_hour": T.TimestampNTZType()}
+# What one batch of payments adds to a customer's hour: whole hours and microseconds since 1970, and cents.
+ADDED = struct(customer_id=T.LongType(), hour=T.LongType(), cents=T.LongType(), last_paid=T.LongType())
+RUNNING_TOTALS = struct(**_HOUR, last_payment_date=T.TimestampNTZType(), cumulative_paid_before=MONEY,
+                        cumulative_paid_so_far=MONEY)
+LIGHT_WINDOWS = struct(**_HOUR, light_start_date=T.DateType(), light_end_date=T.DateType(), days_of_light=T.IntegerType(),
+                       activates=T.BooleanType())
+COLLECTIONS = struct(window_start=T.TimestampNTZType(), channel=T.StringType(), payments=T.LongType(), amount=MONEY,
+                     payers=T.LongType())

@@ -1,32 +1,29 @@
 """Continuous payment processing with Structured Streaming.
 
-Payment files land in a folder in arrival order. One streaming query reads
-them with a declared schema and, per micro-batch (``foreachBatch``):
-
-1. stages the batch's valid payments under the shared folder (cutting the
-   lineage, so a recomputation never re-reads a ledger it has already
-   changed) and merges them into the ledger: copies dropped by
-   ``payment_id``, keys already in the ledger skipped; invalid rows go to the
-   quarantine once each, with a reason;
-2. recomputes from the ledger only what the batch touched: the hourly
-   buckets and channel collections of the hours it paid into, the coverage
-   of the customers it paid for, and the activation windows of hours that are
-   closed (a row that arrived at or after the hour's end has been read);
-3. appends those rows to change logs tagged with the batch id.
-
-The state of each output is the latest logged row per key (``latest``).
-Offsets live in the checkpoint, so a stopped job resumes where it left off;
-a batch replayed after a failure recomputes the same rows from the same
-touched keys and the keyed appends skip what was already written. Late rows
-touch older hours again and produce corrected rows.
+Two streams work hand in hand:
+
+1. ``take_payments`` reads payment files as they land, in arrival order. Valid
+   payments are merged into the ledger, copies dropped by ``payment_id``;
+   invalid rows go to the quarantine once each, with a reason. What the new
+   payments add to each customer and hour is handed on.
+2. ``follow_customers`` keeps every customer's running totals as state (see
+   ``totals``), logs the totals that a batch changed, and emits the activation
+   instructions of closed hours that differ from the last one emitted.
+
+An hour is closed once a row that arrived at or after its end has been read, or
+when the clock says so (``close_hours``). Files, totals and clock share one
+order of runs (see ``Journal``), so a correction always follows what it
+corrects, whichever of them started it. A stopped job resumes from its
+checkpoints; a batch that is run again skips what it has written.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+import threading
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -36,13 +33,19 @@ from leasebill.operators import activation
 from leasebill.operators import ledger as ledger_ops
 from leasebill.policy import DEFAULT_POLICY, Policy
 from leasebill.sources import ingest
+from leasebill.sources.journal import Journal
 from leasebill.sources.sinks import append_new, read_table
+from leasebill.streaming import totals
+from leasebill.streaming.stateful import state_on_disk
 
-PROGRESS = T.StructType([T.StructField("read_through", T.TimestampNTZType()),
-                         T.StructField("batch_id", T.LongType())])
 QUARANTINE = T.StructType([*schemas.PAYMENTS.fields, T.StructField("reason", T.StringType())])
-LEDGER = T.StructType([*schemas.PAYMENTS.fields, T.StructField("paid_month", T.DateType())])
+LEDGER = T.StructType([*schemas.PAYMENTS.fields, T.StructField("run", T.LongType()), T.StructField("paid_month", T.DateType())])
+HOUR_KEY = ["customer_id", "payment_hour"]
 WINDOW_VALUES = ["light_start_date", "light_end_date", "days_of_light", "activates"]
+LOGS = {"totals": (schemas.RUNNING_TOTALS, HOUR_KEY), "instructions": (schemas.LIGHT_WINDOWS, HOUR_KEY),
+        "collections": (schemas.COLLECTIONS, ["window_start", "channel"])}
+# What closes hours: rows read from files, and the clock.
+FILES, CLOCK, TOTALS = "files", "clock", "totals"
 
 
 def collections_by_channel(ledger: DataFrame) -> DataFrame:
@@ -58,159 +61,120 @@ class PaymentPipeline:
     base: str
     terms: DataFrame
     policy: Policy = DEFAULT_POLICY
+    compact_every: int = 50
+    journal: Journal = field(init=False)
+
+    def __post_init__(self):
+        self.journal = Journal(self.spark, f"{self.base}/journal", LOGS)
+        self._one_at_a_time = threading.RLock()  # the two streams' batches run in threads of their own
 
     def path(self, name: str) -> str:
         return f"{self.base}/{name}"
 
     # ------------------------------------------------------------ tables
 
-    def read(self, name: str, schema: T.StructType | None = None) -> DataFrame | None:
-        return read_table(self.spark, self.path(name), schema)
+    def _ledger(self) -> DataFrame:
+        table = read_table(self.spark, self.path("ledger"), LEDGER)
+        return table if table is not None else self.spark.createDataFrame([], LEDGER)
 
     def ledger(self) -> DataFrame:
-        t = self.read("ledger", LEDGER)
-        if t is None:
-            return self.spark.createDataFrame([], schemas.PAYMENTS)
-        return t.select(*[f.name for f in schemas.PAYMENTS.fields])
+        return self._ledger().select(*schemas.PAYMENTS.names)
 
     def quarantine(self) -> DataFrame | None:
-        return self.read("quarantine", QUARANTINE)
-
-    def latest(self, name: str, key: list[str]) -> DataFrame | None:
-        """Current state of a change log: the row of the highest batch per key."""
-        log = self.read(name)
-        if log is None:
-            return None
-        w = Window.partitionBy(*key).orderBy(F.col("batch_id").desc())
-        return log.withColumn("_r", F.row_number().over(w)).where(F.col("_r") == 1).drop("_r", "batch_id")
-
-    def _append(self, name: str, rows: DataFrame, key: list[str], partition_by: str | None = None) -> None:
-        append_new(rows, self.path(name), key, partition_by)
-
-    def _read_through(self, batch_id: int) -> dt.datetime | None:
-        """How far arrivals had been read before ``batch_id``, also when that batch is replayed."""
-        progress = self.read("progress", PROGRESS)
-        if progress is None:
-            return None
-        return progress.where(F.col("batch_id") < batch_id).agg(F.max("read_through")).first()[0]
-
-    # ------------------------------------------------------------ batches
-
-    def process_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge one micro-batch and refresh what it touched."""
-        ids = self.terms.select("customer_id")
-        staged_path = self.path(f"staging/batch={batch_id}")
-        ingest.valid_payments(batch, ids).write.mode("overwrite").parquet(staged_path)
-        staged = self.spark.read.schema(schemas.PAYMENTS).parquet(staged_path)
-        self._append("ledger", staged.withColumn("paid_month", F.trunc(F.col("paid_at").cast("date"), "month")), ["payment_id"],
-                     partition_by="paid_month")
-        self._append("quarantine", ingest.payment_quarantine(batch, ids), ["payment_id"])
-        batch_max = batch.agg(F.max("ingested_at")).first()[0]
-        previous = self._read_through(batch_id)
-        through = max([t for t in (batch_max, previous) if t is not None], default=None)
-        self._refresh(staged, batch_id, previous, through)
-        # Last: a batch that stopped half way has to find its hours still open.
-        if through is not None:
-            self._append("progress", self.spark.createDataFrame([(through, batch_id)], PROGRESS), ["batch_id"])
-
-    def _refresh(self, staged: DataFrame, batch_id: int, previous: dt.datetime | None,
-                 through: dt.datetime | None) -> None:
-        full = self.ledger()
-        ids = self.terms.select("customer_id")
-        tag = F.lit(batch_id).cast("long").alias("batch_id")
-        touched_hours = staged.select("customer_id", hour_start(F.col("paid_at")).alias("payment_hour")).distinct()
-        touched_customers = staged.select("customer_id").distinct()
-        touched_channels = staged.select(hour_start(F.col("paid_at")).alias("window_start"), "channel").distinct()
-        # Hourly buckets of the touched (customer, hour) pairs.
-        history = full.join(touched_customers, "customer_id", "left_semi")
-        hourly = ledger_ops.hourly_payments(history, ids)
-        self._append("hourly_log", hourly.join(touched_hours, ["customer_id", "payment_hour"], "left_semi")
-                     .select("*", tag), ["customer_id", "payment_hour", "batch_id"], "batch_id")
-        # Collections of the touched (hour, channel) pairs.
-        span = staged.agg(F.min("paid_at"), F.max("paid_at")).first()
-        if span[0] is not None:
-            lo = dt.datetime(span[0].year, span[0].month, span[0].day, span[0].hour)
-            hi = dt.datetime(span[1].year, span[1].month, span[1].day, span[1].hour) + dt.timedelta(hours=1)
-            in_hours = (full.where((F.col("paid_at") >= lit_ntz(lo)) & (F.col("paid_at") < lit_ntz(hi)))
-                        .withColumn("window_start", hour_start(F.col("paid_at")))
-                        .join(touched_channels, ["window_start", "channel"], "left_semi").drop("window_start"))
-            self._append("collections_log", collections_by_channel(in_hours).select("*", tag),
-                         ["window_start", "channel", "batch_id"], "batch_id")
-        # Coverage of the touched customers.
-        cov = ledger_ops.payment_coverage(ledger_ops.cumulative_payments(hourly), self.terms, self.policy)
-        self._append("coverage_log", cov.select(
-            "customer_id", "payment_hour", "cumulative_paid_before", "cumulative_paid_so_far",
-            "months_covered_before", "months_covered_after", tag), ["customer_id", "payment_hour", "batch_id"],
-            "batch_id")
-        # Activation windows: customers paid for in this batch, and customers
-        # with an hour that closed during it.
+        return read_table(self.spark, self.path("quarantine"), QUARANTINE)
+
+    # ------------------------------------------------------------ payments
+
+    def take_payments(self, batch: DataFrame, batch_id: int) -> None:
+        """Merges one micro-batch of deliveries and hands on what it adds."""
+        with self._one_at_a_time:
+            run, ids = self.journal.claim(FILES, batch_id), self.terms.select("customer_id")
+            month = F.trunc(F.col("paid_at").cast("date"), "month")
+            rows = ingest.valid_payments(batch, ids).withColumn("paid_month", month).withColumn("run", F.lit(run))
+            append_new(rows, self.path("ledger"), ["payment_id"], partition_by="paid_month")
+            append_new(ingest.payment_quarantine(batch, ids), self.path("quarantine"), ["payment_id"])
+            stats = batch.agg(F.max("ingested_at").alias("read"), F.collect_set(month).alias("months")).first()
+            paid_into = self._ledger().where(F.col("paid_month").isin(stats.months)) if stats.months else self._ledger()
+            new = paid_into.where(F.col("run") == run)
+            append_new(totals.added(ledger_ops.hourly_buckets(new, ids)), self.path(f"added/run={run}"), ["customer_id", "hour"])
+            hours = new.select(hour_start(F.col("paid_at")).alias("window_start"), "channel").distinct()
+            self.journal.append("collections", collections_by_channel(
+                paid_into.withColumn("window_start", hour_start(F.col("paid_at")))
+                .join(hours, ["window_start", "channel"], "left_semi").drop("window_start")), run)
+            # Last: a batch that stopped half way has to find its hours still open.
+            self.journal.finish(run, FILES, stats.read)
+
+    # ------------------------------------------------------------ totals and instructions
+
+    def follow_customers(self, batch: DataFrame, batch_id: int) -> None:
+        """Logs the changed totals of one micro-batch and the instructions that follow from them."""
+        with self._one_at_a_time:
+            run = self.journal.claim(TOTALS, batch_id)
+            self.journal.append("totals", totals.cumulative(batch), run)
+            self._instruct(run, TOTALS, self.journal.through(FILES, CLOCK))
+            if batch_id and batch_id % self.compact_every == 0:
+                self.journal.compact()
+
+    def close_hours(self, through: dt.datetime | None = None) -> None:
+        """Closes every hour that ends at or before ``through`` (the clock, when no newer file arrives), or
+        those that the rows read so far have closed."""
+        with self._one_at_a_time:
+            run = self.journal.claim(CLOCK)
+            through = max((t for t in (through, self.journal.through(FILES, CLOCK)) if t is not None), default=None)
+            self._instruct(run, CLOCK, through)
+
+    def _instruct(self, run: int, source: str, through: dt.datetime | None) -> None:
+        """Emits the windows of hours closed by ``through``: those whose totals this run changed, and those
+        that were still open when instructions were last emitted."""
         if through is None:
             return
+        before = self.journal.through(TOTALS, CLOCK, before=run)
         end = F.col("payment_hour") + F.expr("INTERVAL 1 HOUR")
-        closed_now = end <= lit_ntz(through)
-        if previous is not None:
-            closed_now = closed_now & (end > lit_ntz(previous))
-        # Only payments of the hours that closed during this batch are read.
-        recent = full.where(F.col("paid_at") < lit_ntz(through))
-        if previous is not None:
-            recent = recent.where(F.col("paid_at") >= lit_ntz(previous - dt.timedelta(hours=1)))
-        newly_closed = ledger_ops.hourly_payments(recent, ids).where(closed_now).select("customer_id")
-        self.emit_windows(touched_customers.unionByName(newly_closed).distinct(), through, batch_id)
-
-    def emit_windows(self, customers: DataFrame, through: dt.datetime, batch_id: int) -> None:
-        """Append the windows of the given customers' closed hours that differ
-        from the latest instruction already emitted for that hour."""
-        history = self.ledger().join(customers, "customer_id", "left_semi")
-        hourly = ledger_ops.hourly_payments(history, self.terms.select("customer_id"))
-        cov = ledger_ops.payment_coverage(ledger_ops.cumulative_payments(hourly), self.terms, self.policy)
-        windows = (activation.light_windows(cov, self.policy)
-                   .where(F.col("payment_hour") + F.expr("INTERVAL 1 HOUR") <= lit_ntz(through))
-                   .select("customer_id", "payment_hour", *WINDOW_VALUES))
-        previous = self.latest("instruction_log", ["customer_id", "payment_hour"])
-        if previous is not None:
-            prior = previous.select("customer_id", "payment_hour", *[F.col(c).alias("_p_" + c) for c in WINDOW_VALUES])
-            j = windows.join(prior, ["customer_id", "payment_hour"], "left")
-            unchanged = F.lit(True)
-            for c in WINDOW_VALUES:
-                unchanged = unchanged & F.col("_p_" + c).eqNullSafe(F.col(c))
-            windows = j.where(~unchanged).select(*windows.columns)
-        rows = windows.select("*", F.lit("PAYMENT").alias("activation_reason"),
-                              F.lit(batch_id).cast("long").alias("batch_id"))
-        self._append("instruction_log", rows,
-                     ["customer_id", "activation_reason", "payment_hour", *WINDOW_VALUES, "batch_id"], "batch_id")
-
-    def close_hours(self, through: dt.datetime, batch_id: int) -> None:
-        """Close every hour ending at or before ``through`` (the wall clock,
-        when no newer file has arrived) and emit its instructions."""
-        self.emit_windows(self.ledger().select("customer_id").distinct(), through, batch_id)
-        self._append("progress", self.spark.createDataFrame([(through, batch_id)], PROGRESS), ["batch_id"])
+        due = (F.col("run") == run) if before is None else (F.col("run") == run) | (end > lit_ntz(before))
+        rows = self.journal.latest("totals", keep_run=True).where(end <= lit_ntz(through))
+        rows = (rows if before is None else rows.where(due)).drop("run")
+        windows = activation.light_windows(ledger_ops.payment_coverage(rows, self.terms, self.policy), self.policy)
+        told = self.journal.latest("instructions").select(*HOUR_KEY, F.struct(*WINDOW_VALUES).alias("_told"))
+        changed = (windows.select(*HOUR_KEY, *WINDOW_VALUES).join(told, HOUR_KEY, "left")
+                   .where(~F.col("_told").eqNullSafe(F.struct(*WINDOW_VALUES))).drop("_told"))
+        self.journal.append("instructions", changed, run)
+        self.journal.finish(run, source, through)
 
     # ------------------------------------------------------------ driving
 
-    def start(self, landing: str, checkpoint: str, files_per_batch: int = 1, available_now: bool = True):
-        """Start the streaming query over ``landing``; returns the query."""
+    def start(self, landing: str, checkpoint: str, files_per_batch: int = 1) -> list:
+        """Starts the two streams over ``landing``, to run until stopped; returns their queries."""
+        with state_on_disk(self.spark):
+            return [stream.trigger(processingTime="1 minute").start()
+                    for stream in (self._payments(landing, checkpoint, files_per_batch), self._customers(checkpoint))]
+
+    def _payments(self, landing: str, checkpoint: str, files_per_batch: int):
         stream = (self.spark.readStream.schema(schemas.PAYMENTS)
                   .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
-        writer = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-        return writer.start()
+        return stream.writeStream.foreachBatch(self.take_payments).option("checkpointLocation", f"{checkpoint}/payments")
+
+    def _customers(self, checkpoint: str):
+        additions = self.spark.readStream.schema(schemas.ADDED).parquet(self.path("added/run=*"))
+        return (totals.changed_totals(additions).writeStream.outputMode("update").foreachBatch(self.follow_customers)
+                .option("checkpointLocation", f"{checkpoint}/customers"))
 
     def run_available(self, landing: str, checkpoint: str, files_per_batch: int = 1) -> None:
-        """Process every file that has landed, then stop."""
-        q = self.start(landing, checkpoint, files_per_batch, available_now=True)
-        q.awaitTermination()
+        """Processes every file that has landed, then stops."""
+        self._payments(landing, checkpoint, files_per_batch).trigger(availableNow=True).start().awaitTermination()
+        with state_on_disk(self.spark):
+            self._customers(checkpoint).trigger(availableNow=True).start().awaitTermination()
+        self.close_hours()
 
     # ------------------------------------------------------------ views
 
-    def hourly_view(self) -> DataFrame | None:
-        return self.latest("hourly_log", ["customer_id", "payment_hour"])
-
-    def coverage_view(self) -> DataFrame | None:
-        return self.latest("coverage_log", ["customer_id", "payment_hour"])
+    def coverage_view(self) -> DataFrame:
+        """``payment_coverage`` of everything read so far."""
+        return ledger_ops.payment_coverage(self.journal.latest("totals"), self.terms, self.policy).select(
+            *HOUR_KEY, "cumulative_paid_before", "cumulative_paid_so_far", "months_covered_before", "months_covered_after")
 
-    def collections_view(self) -> DataFrame | None:
-        return self.latest("collections_log", ["window_start", "channel"])
+    def collections_view(self) -> DataFrame:
+        return self.journal.latest("collections")
 
-    def instructions_view(self) -> DataFrame | None:
-        latest = self.latest("instruction_log", ["customer_id", "payment_hour"])
-        return None if latest is None else latest.select("customer_id", "payment_hour", *WINDOW_VALUES)
+    def instructions_view(self) -> DataFrame:
+        """The last instruction of every closed customer hour."""
+        return self.journal.latest("instructions")

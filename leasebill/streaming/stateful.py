@@ -14,6 +14,8 @@ windows to equal local clock hours.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,19 @@ _ON_DISK = {_STATE + "providerClass": "org.apache.spark.sql.execution.streaming.
             _STATE + "rocksdb.allowFAllocate": "false"}
 
 
+@contextmanager
+def state_on_disk(spark: SparkSession):
+    """Streams started within keep their state on disk."""
+    before = {k: spark.conf.get(k, None) for k in _ON_DISK}
+    for key, value in _ON_DISK.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
 def hourly_stream(payments: DataFrame, contract_ids: DataFrame) -> DataFrame:
     """Streaming hourly buckets of valid payments (a streaming DataFrame)."""
     rows = (payments.where(row_is_valid(payments))
@@ -53,16 +68,10 @@ def run_hourly_stream(spark: SparkSession, landing: str, contract_ids: DataFrame
         append_new(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), log_path, [*KEY, "batch_id"],
                    partition_by="batch_id")
 
-    before = {k: spark.conf.get(k, None) for k in _ON_DISK}
-    for key, value in _ON_DISK.items():
-        spark.conf.set(key, value)
-    try:
+    with state_on_disk(spark):
         q = (hourly_stream(stream, contract_ids).writeStream.outputMode("update")
              .foreachBatch(sink).option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
         q.awaitTermination()
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
 
 
 def hourly_view(spark: SparkSession, log_path: str) -> DataFrame | None:

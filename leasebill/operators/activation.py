@@ -73,22 +73,14 @@ LIGHT_WINDOW_COLUMNS = ["customer_id", "payment_hour", "start_case", "light_star
                         "days_of_light", "activates"]
 
 
-def trigger_coverage(hourly: DataFrame, terms: DataFrame, start: dt.datetime, end: dt.datetime,
-                     policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Coverage rows for the payment hours in [start, end) only, from the
-    whole history before ``end``.
-
-    Only customers who paid in the window are touched (a semi join), and their
-    earlier history is folded into one total per customer, so the running
-    window covers just the requested hours. An hourly run therefore costs in
-    proportion to the hour's payers, not to the size of the ledger.
+def coverage_since(recent: DataFrame, earlier: DataFrame, terms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+    """Coverage rows for the ``recent`` hourly buckets only.
+
+    ``earlier`` holds what their customers paid before (customer_id, amount;
+    several rows of a customer add up), so the running window covers just the
+    recent hours, whatever the length of the history.
     """
-    in_window = (F.col("payment_hour") >= lit_ntz(start)) & (F.col("payment_hour") < lit_ntz(end))
-    recent = hourly.where(in_window)
-    touched = recent.select("customer_id").distinct()
-    prior = (hourly.where(F.col("payment_hour") < lit_ntz(start))
-             .join(touched, "customer_id", "left_semi")
-             .groupBy("customer_id").agg(F.sum("amount_in_hour").alias("_prior")))
+    prior = earlier.groupBy("customer_id").agg(F.sum("amount").alias("_prior"))
     w = Window.partitionBy("customer_id").orderBy("payment_hour")
     running = (recent.join(prior, "customer_id", "left")
                .withColumn("_prior", F.coalesce("_prior", zero_money()))
@@ -107,11 +99,8 @@ def trigger_coverage(hourly: DataFrame, terms: DataFrame, start: dt.datetime, en
                 F.col("cumulative_paid_so_far"), F.col("first_billable_amount"), F.col("monthly_emi"), policy)))
 
 
-def payment_trigger(hourly: DataFrame, terms: DataFrame, devices: DataFrame,
-                    start: dt.datetime, end: dt.datetime, policy: Policy = DEFAULT_POLICY) -> DataFrame:
-    """Activation instructions for customers who paid in [start, end): one
-    per customer and hour that activates, addressed to the installed device."""
-    windows = light_windows(trigger_coverage(hourly, terms, start, end, policy), policy)
+def addressed(windows: DataFrame, devices: DataFrame) -> DataFrame:
+    """Those of ``windows`` (with ``coverage_since`` columns) that activate, each with the installed device."""
     return (windows.where(F.col("activates"))
             .join(devices.select("customer_id", "device_serial"), "customer_id", "left")
             .select("customer_id", "payment_hour", "account_number", "light_start_date", "light_end_date",

@@ -68,8 +68,7 @@ def statements(terms: DataFrame, daily: DataFrame, first: dt.date, last: dt.date
                     F.when(is_email, F.last_day(m)).alias("period_end"),
                     m.alias("due_date"),
                     F.when(is_email, F.concat(F.lit(policy.payment_link_prefix), F.col("account_number")))
-                    .alias("payment_link"),
-                    "account_number"))
+                    .alias("payment_link")))
 
 
 STATEMENT_COLUMNS = ["customer_id", "send_date", "message_type", "channel", "billing_month_start", "recipient",

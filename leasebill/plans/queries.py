@@ -190,10 +190,16 @@ def light_windows(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_trigger(spark: SparkSession, root: str,
                     hours: tuple[dt.datetime, dt.datetime] = TRIGGER_HOURS) -> DataFrame:
-    b = Book(spark, root)
-    history = b.with_payments(b.payments.where(F.col("paid_at") < lit_ntz(hours[1])))
-    assigned = devices.device_assignment(b.sources.devices(), hours[1])
-    return activation.payment_trigger(history.hourly, b.terms, assigned, hours[0], hours[1])
+    """Activations of the requested hours. Of the history before them, only the payments of customers who paid
+    in these hours are put in buckets."""
+    b = Book(spark, root)
+    start, end = map(lit_ntz, hours)
+    recent = ledger.hourly_buckets(b.payments.where((F.col("paid_at") >= start) & (F.col("paid_at") < end)), b.ids)
+    payers = recent.select("customer_id").distinct()
+    before = ledger.hourly_buckets(b.payments.where(F.col("paid_at") < start).join(payers, "customer_id", "left_semi"), payers)
+    windows = activation.light_windows(activation.coverage_since(
+        recent, before.select("customer_id", F.col("amount_in_hour").alias("amount")), b.terms))
+    return activation.addressed(windows, devices.device_assignment(b.sources.devices(), hours[1]))
 
 
 # ---------------------------------------------------------------- grace

@@ -118,3 +118,4 @@ LIGHT_WINDOWS = struct(**_HOUR, light_start_date=T.DateType(), light_end_date=T.
                        activates=T.BooleanType())
 COLLECTIONS = struct(window_start=T.TimestampNTZType(), channel=T.StringType(), payments=T.LongType(), amount=MONEY,
                      payers=T.LongType())
+PAID_TOTALS = struct(customer_id=T.LongType(), paid=MONEY)

@@ -219,3 +219,9 @@ def test_instruction_outbox_equals_one_run(spark, n_tables):
     assert {r.activation_reason for r in rows} > {"PAYMENT"}
     assert len({r.instruction_id for r in rows}) == len({(r.customer_id, r.activation_reason, r.trigger_at) for r in rows}) == len(rows)
     assert all(list(json.loads(r.payload)) == ["device_serial", "reason", "start", "end"] for r in rows)
+
+
+def test_only_invoices_carry_a_link_in_every_outbox(spark, n_tables):
+    rows = Q.message_outbox(spark, n_tables, D(2026, 4, 1), D(2026, 7, 1)).collect()
+    assert {r.message_type for r in rows if r.due_date} == {"INVOICE", "PAYMENT_REMINDER", "DUE_DATE_REMINDER"}
+    assert {r.message_type for r in rows if r.payment_link} == {r.message_type for r in rows if r.period_start} == {"INVOICE"}

@@ -17,7 +17,7 @@ from leasebill.functions.contact import email_clean, phone_e164
 from leasebill.functions.dates import lit_date, lit_ntz
 from leasebill.functions.money import months_covered
 from leasebill.operators import activation, asof, calendar, devices, dues, grace, ledger, lifecycle
-from leasebill.operators import outbox, reports, statements
+from leasebill.operators import outbox, reports, responses, risk, statements
 from leasebill.operators.pricing import price_lookup as _price_lookup
 from leasebill.operators.pricing import with_plans
 from leasebill.plans.book import Book
@@ -38,6 +38,7 @@ TRIGGER_HOURS = (dt.datetime(2026, 6, 30, 0, 0), dt.datetime(2026, 7, 1, 0, 0))
 PAID_AS_OF_DATES = (dt.date(2026, 5, 31), dt.date(2026, 6, 3), dt.date(2026, 6, 5), dt.date(2026, 6, 25),
                     dt.date(2026, 6, 28), dt.date(2026, 7, 1))
 EARLIEST = dt.date(1900, 1, 1)
+CALLS_KEPT_SINCE = dt.datetime(2025, 7, 1)
 
 
 # ---------------------------------------------------------------- sources
@@ -581,3 +582,21 @@ def channel_mix_by_month(spark: SparkSession, root: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("payments"), F.sum("amount").cast("decimal(20,2)").alias("amount")))
     w = Window.partitionBy("month_start")
     return per.withColumn("amount_share", F.col("amount").cast("double") / F.sum("amount").over(w).cast("double"))
+
+
+def message_response(spark: SparkSession, root: str) -> DataFrame:
+    """Which messages get customers to pay."""
+    b = Book(spark, root)
+    return responses.message_response(b.ledger, b.sources.message_log())
+
+
+def reactivation_latency(spark: SparkSession, root: str, since: dt.datetime = CALLS_KEPT_SINCE) -> DataFrame:
+    """How soon devices are told to light up again once arrears are settled."""
+    b = Book(spark, root)
+    return responses.reactivation_latency(activation.light_windows(b.coverage), b.payments, b.sources.activation_calls(), since)
+
+
+def missed_payment_risk(spark: SparkSession, root: str, run_date: dt.date = MONTH_FIRST) -> DataFrame:
+    """Who will probably pay nothing in the month that begins on ``run_date``, beside who did not."""
+    b = Book(spark, root)
+    return risk.missed_payment_risk(b.terms, b.daily, run_date)

@@ -783,3 +783,86 @@ REFERENCE_SQL.update({
     "activation_latency_by_month": ACTIVATION_LATENCY_BY_MONTH_SQL,
     "channel_mix_by_month": CHANNEL_MIX_BY_MONTH_SQL,
 })
+
+REACTIVATION_LATENCY_SQL = _q("""
+, arrived AS (
+  SELECT customer_id, date_trunc('hour', paid_at) AS payment_hour, max(ingested_at) AS arrived_at FROM valid GROUP BY 1, 2
+),
+settling AS (
+  SELECT w.customer_id, w.payment_hour, w.last_payment_date,
+         (SELECT min(a.responded_at) FROM activation_calls a
+           WHERE a.customer_id = w.customer_id AND a.payment_hour = w.payment_hour AND upper(trim(a.status)) = 'ACCEPTED'
+             AND a.sent_at >= r.arrived_at) AS answered_at
+  FROM light_windows w JOIN arrived r USING (customer_id, payment_hour)
+  WHERE w.activates AND w.payment_hour >= TIMESTAMP '2025-07-01' AND w.before_c < w.u_c
+    AND CAST(date_trunc('month', w.last_payment_date) AS DATE) > """ + add_months("w.fbm", "w.mcb") + """
+),
+l AS (SELECT *, epoch_us(answered_at) - epoch_us(last_payment_date) AS us, us / 3600000000 AS h FROM settling)
+SELECT CAST(date_trunc('month', payment_hour) AS DATE) AS month_start, count(*) AS settled, count(h) AS accepted,
+       count(*) FILTER (h <= 1) AS within_hour, avg(us) / 3600000000 AS mean_hours, median(h) AS median_hours, max(h) AS max_hours
+FROM l GROUP BY 1""")
+
+MESSAGE_RESPONSE_SQL = _q("""
+, sent AS (SELECT DISTINCT * FROM message_log WHERE upper(trim(delivery_status)) = 'DELIVERED'),
+answers AS (
+  SELECT v.payment_id, v.a_c, v.paid_at,
+         (SELECT max({'t': s.sent_at, 'i': s.message_id}) FROM sent s
+           WHERE s.customer_id = v.customer_id AND s.sent_at <= v.paid_at).i AS message_id
+  FROM valid v
+),
+per AS (SELECT message_id, count(*) AS n, sum(a_c) AS c, min(paid_at) AS first_paid FROM answers GROUP BY 1)
+SELECT message_type, CAST(date_trunc('month', sent_at) AS DATE) AS month_start, count(*) AS messages, count(p.n) AS answered,
+       count(p.n) / count(*) AS answered_share, CAST(coalesce(sum(p.n), 0) AS BIGINT) AS payments,
+       """ + money("coalesce(sum(p.c), 0)") + """ AS amount,
+       median(CAST(epoch_us(p.first_paid) - epoch_us(s.sent_at) AS DOUBLE) / 86400000000) AS median_days
+FROM sent s LEFT JOIN per p USING (message_id) GROUP BY 1, 2""")
+
+REFERENCE_SQL.update({
+    "reactivation_latency": REACTIVATION_LATENCY_SQL,
+    "message_response": MESSAGE_RESPONSE_SQL,
+})
+
+CUSTOMER_LEDGER_EXPORT_SQL = _q("""
+, m AS (
+  SELECT c.*, t.account_number, t.owner_name, t.f_c, t.e_c,
+         coalesce((SELECT sum(v.a_c) FROM valid v WHERE v.customer_id = c.customer_id
+                                                     AND v.paid_at < c.billing_month_start), 0) AS before_c,
+         coalesce((SELECT sum(v.a_c) FROM valid v WHERE v.customer_id = c.customer_id AND v.paid_at < TIMESTAMP '2026-07-01'
+                                                     AND v.paid_at < c.billing_month_start + INTERVAL 1 MONTH), 0) AS total_c,
+         coalesce(sum(c.charge_c) OVER (PARTITION BY c.customer_id ORDER BY c.billing_month_start
+                                        ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS charged_c
+  FROM calendar c JOIN terms t USING (customer_id)
+),
+n AS (SELECT *, """ + covered("total_c", "f_c", "e_c") + """ AS mc FROM m)
+SELECT customer_id, billing_month_start, account_number, owner_name,
+       """ + money("charged_c - before_c") + """ AS opening_balance, """ + money("charge_c") + """ AS charge,
+       """ + money("total_c - before_c") + """ AS paid, """ + money("charged_c + charge_c - total_c") + """ AS closing_balance,
+       """ + money("CASE WHEN mc IS NULL THEN NULL WHEN mc = 0 THEN total_c ELSE total_c - f_c - (mc - 1) * e_c END") + """ AS credit
+FROM n""")
+
+MISPOSTED_PAYMENT_REPAIR_SQL = _q("""
+, named AS (
+  SELECT upper(trim(account_number)) AS ref, min(customer_id) AS customer_id FROM contracts GROUP BY 1 HAVING count(*) = 1
+),
+repaired AS (
+  SELECT n.customer_id, count(*) AS k, sum(CAST(round(d.amount * 100) AS HUGEINT)) AS add_c
+  FROM dp d JOIN named n ON n.ref = upper(trim(d.account_ref))
+  WHERE d.amount > 0 AND d.paid_at < TIMESTAMP '2026-07-01'
+    AND (d.customer_id IS NULL OR d.customer_id NOT IN (SELECT customer_id FROM contracts))
+  GROUP BY 1
+),
+a AS (
+  SELECT s.customer_id, s.fbm, s.months_billed, s.mc, s.dues, r.k, r.add_c,
+         """ + covered("(s.p_c + r.add_c)", "s.f_c", "s.e_c") + """ AS mc2
+  FROM snapshot s JOIN repaired r USING (customer_id)
+)
+SELECT customer_id, k AS repaired_payments, """ + money("add_c") + """ AS repaired_amount, dues AS dues_before,
+       CAST(CASE WHEN mc2 IS NULL THEN 0 ELSE greatest(0, months_billed - mc2) END AS INTEGER) AS dues_after,
+       CASE WHEN mc > 0 THEN last_day(""" + add_months("fbm", "mc - 1") + """) END AS covered_until_before,
+       CASE WHEN mc2 > 0 THEN last_day(""" + add_months("fbm", "mc2 - 1") + """) END AS covered_until_after
+FROM a""")
+
+REFERENCE_SQL.update({
+    "customer_ledger_export": CUSTOMER_LEDGER_EXPORT_SQL,
+    "misposted_payment_repair": MISPOSTED_PAYMENT_REPAIR_SQL,
+})

@@ -71,6 +71,15 @@ PRICE_PLANS = T.StructType([
     T.StructField("effective_from", T.DateType()),
 ])
 
+ACTIVATION_CALLS = T.StructType([
+    T.StructField("call_id", T.LongType()),
+    T.StructField("customer_id", T.LongType()),
+    T.StructField("payment_hour", T.TimestampNTZType()),
+    T.StructField("sent_at", T.TimestampNTZType()),
+    T.StructField("responded_at", T.TimestampNTZType()),
+    T.StructField("status", T.StringType()),
+])
+
 RAW_TABLES = {
     "contracts": CONTRACTS,
     "payments": PAYMENTS,
@@ -78,6 +87,7 @@ RAW_TABLES = {
     "device_acks": DEVICE_ACKS,
     "message_log": MESSAGE_LOG,
     "price_plans": PRICE_PLANS,
+    "activation_calls": ACTIVATION_CALLS,
 }
 
 OUTBOX = T.StructType([
@@ -119,3 +129,4 @@ LIGHT_WINDOWS = struct(**_HOUR, light_start_date=T.DateType(), light_end_date=T.
 COLLECTIONS = struct(window_start=T.TimestampNTZType(), channel=T.StringType(), payments=T.LongType(), amount=MONEY,
                      payers=T.LongType())
 PAID_TOTALS = struct(customer_id=T.LongType(), paid=MONEY)
+EXPORTS = struct(run_date=T.DateType(), number=T.LongType(), name=T.StringType())

@@ -45,3 +45,6 @@ class Sources:
 
     def price_plans(self) -> DataFrame:
         return self.read("price_plans")
+
+    def activation_calls(self) -> DataFrame:
+        return self.read("activation_calls")

@@ -37,9 +37,10 @@ PLANS = [("SL-HOME", y, Decimal(v), D(2021, 7, 1)) for y, v in
          [(1, "4350.00"), (2, "3915.00"), (3, "3480.00"), (4, "3480.00"), (5, "3480.00")]]
 
 
-def write(spark, folder: str, contracts, payments=(), devices=(), acks=(), messages=(), plans=PLANS):
+def write(spark, folder: str, contracts, payments=(), devices=(), acks=(), messages=(), plans=PLANS, calls=()):
     data = {"contracts": contracts, "payments": list(payments), "devices": list(devices),
-            "device_acks": list(acks), "message_log": list(messages), "price_plans": plans}
+            "device_acks": list(acks), "message_log": list(messages), "price_plans": plans,
+            "activation_calls": list(calls)}
     for name, rows in data.items():
         spark.createDataFrame(rows, schemas.RAW_TABLES[name]).coalesce(1).write.mode("overwrite") \
             .parquet(f"{folder}/{name}.parquet")

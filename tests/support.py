@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ["contracts", "payments", "devices", "device_acks", "message_log", "price_plans"]
+TABLES = ["contracts", "payments", "devices", "device_acks", "message_log", "price_plans", "activation_calls"]
 
 
 def data_dir(name: str) -> str:

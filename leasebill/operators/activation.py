@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from leasebill.functions.dates import hour_start, lit_ntz, month_start
 from leasebill.functions.money import money, months_covered, zero_money
 from leasebill.policy import DEFAULT_POLICY, Policy
+from leasebill.sources.ingest import row_is_valid
 
 
 def light_windows(coverage: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
@@ -185,7 +186,7 @@ def late_payment_restatement(first: DataFrame, final: DataFrame) -> DataFrame:
                     "light_start_date", "light_end_date", "days_of_light", "activates"))
 
 
-def first_view_coverage(ledger: DataFrame, terms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
+def first_view_coverage(payments: DataFrame, terms: DataFrame, policy: Policy = DEFAULT_POLICY) -> DataFrame:
     """Coverage of every customer hour as the hourly job first saw it: from
     the valid payments that had reached the source table before the hour
     closed.
@@ -195,12 +196,17 @@ def first_view_coverage(ledger: DataFrame, terms: DataFrame, policy: Policy = DE
     (its "effective hour") is at most h. The first-view running total is
     then a running sum ordered by effective hour, read at each hour as an
     as-of lookup: one bounded window per customer, no pairs of hours."""
-    rows = (ledger.select("customer_id", "paid_at", "amount",
-                          hour_start(F.col("paid_at")).alias("payment_hour"),
-                          hour_start(F.greatest("paid_at", "ingested_at")).alias("_effective")))
+    # Copies are dropped and hours summed up before the join to contracts, so that a customer with very many
+    # payments reaches it as a few rows an hour.
+    rows = (payments.where(row_is_valid(payments))
+            .select("payment_id", "customer_id", "paid_at", "amount", hour_start(F.col("paid_at")).alias("payment_hour"),
+                    hour_start(F.greatest("paid_at", "ingested_at")).alias("_effective"))
+            .repartition("customer_id", "payment_hour").dropDuplicates(["customer_id", "payment_hour", "payment_id"])
+            .groupBy("customer_id", "payment_hour", "_effective")
+            .agg(F.sum("amount").alias("amount"), F.max("paid_at").alias("paid_at"))
+            .join(terms.select("customer_id"), "customer_id", "left_semi"))
     on_time = (rows.where(F.col("_effective") == F.col("payment_hour"))
-               .groupBy("customer_id", "payment_hour")
-               .agg(F.sum("amount").alias("_on_time"), F.max("paid_at").alias("last_payment_date"))
+               .select("customer_id", "payment_hour", F.col("amount").alias("_on_time"), F.col("paid_at").alias("last_payment_date"))
                .withColumn("_kind", F.lit(1)).withColumn("_amount", F.lit(0).cast("decimal(18,2)"))
                .withColumn("_at", F.col("payment_hour")))
     arrivals = (rows.groupBy("customer_id", F.col("_effective").alias("_at")).agg(F.sum("amount").alias("_amount"))

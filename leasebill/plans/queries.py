@@ -26,7 +26,7 @@ from leasebill.policy import DEFAULT_POLICY
 from leasebill.session import run_dir
 from leasebill.sources import ingest
 from leasebill.sources.sinks import append_new, read_appended
-from leasebill.sources.tables_store import VersionedTable
+from leasebill.sources.tables_store import KeyedTable
 
 # The standard schedule: the monthly close runs on RUN_DATE and looks back
 # over the previous month; scheduled message jobs cover the half year before.
@@ -285,28 +285,25 @@ def message_outbox(spark: SparkSession, root: str, first: dt.date = MONTH_FIRST,
 
 def contract_ingest(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Load contracts into the contract table (upsert by customer_id), with
-    unusable rows in a quarantine, and return the table. The load runs twice;
-    the second finds nothing to change."""
+    unusable rows in a quarantine, and return the table."""
     base = table_dir or run_dir(spark, "contract_ingest")
     b = Book(spark, root)
     usable = b.contracts.select(*ingest.CONTRACT_COLUMNS)
-    table = VersionedTable(spark, f"{base}/contracts", usable.schema, ["customer_id"])
-    for _ in range(2):
-        table.upsert(usable)
-        append_new(ingest.contract_quarantine(b.raw_contracts, b.price_plans), f"{base}/contract_quarantine",
-                   ["customer_id", "reason"])
+    table = KeyedTable(spark, f"{base}/contracts", usable.schema, ["customer_id"])
+    table.upsert(usable)
+    append_new(ingest.contract_quarantine(b.raw_contracts, b.price_plans), f"{base}/contract_quarantine",
+               ["customer_id", "reason"])
     return table.current()
 
 
 def payment_ingest(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
     """Merge the payment deliveries into the ledger (by payment_id) and the
-    quarantine, twice over the same files, and return the ledger."""
+    quarantine, and return the ledger."""
     base = table_dir or run_dir(spark, "payment_ingest")
     b = Book(spark, root)
-    for _ in range(2):
-        append_new(b.ledger.withColumn("paid_month", F.trunc(F.col("paid_at").cast("date"), "month")),
-                   f"{base}/ledger", ["payment_id"], partition_by="paid_month")
-        append_new(ingest.payment_quarantine(b.payments, b.ids), f"{base}/payment_quarantine", ["payment_id"])
+    append_new(b.ledger.withColumn("paid_month", F.trunc(F.col("paid_at").cast("date"), "month")),
+               f"{base}/ledger", ["payment_id"], partition_by="paid_month")
+    append_new(ingest.payment_quarantine(b.payments, b.ids), f"{base}/payment_quarantine", ["payment_id"])
     return read_appended(spark, f"{base}/ledger", schemas.PAYMENTS)
 
 
@@ -348,7 +345,7 @@ def activation_reconciliation(spark: SparkSession, root: str, first: dt.datetime
 
 def late_payment_restatement(spark: SparkSession, root: str) -> DataFrame:
     b = Book(spark, root)
-    first = activation.light_windows(activation.first_view_coverage(b.ledger, b.terms))
+    first = activation.light_windows(activation.first_view_coverage(b.payments, b.terms))
     final = activation.light_windows(b.coverage).select(*activation.LIGHT_WINDOW_COLUMNS)
     return activation.late_payment_restatement(first, final)
 

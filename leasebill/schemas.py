@@ -130,3 +130,4 @@ COLLECTIONS = struct(window_start=T.TimestampNTZType(), channel=T.StringType(),
                      payers=T.LongType())
 PAID_TOTALS = struct(customer_id=T.LongType(), paid=MONEY)
 EXPORTS = struct(run_date=T.DateType(), number=T.LongType(), name=T.StringType())
+LOADS = struct(load=T.LongType(), part=T.IntegerType(), folder=T.StringType())

@@ -13,6 +13,7 @@ from fixtures import D, TS, contract, payment, write
 from leasebill import schemas
 from leasebill.plans import jobs
 from leasebill.plans import queries as Q
+from leasebill.sources.tables_store import KeyedTable
 
 K1 = D(2026, 4, 23)
 
@@ -139,16 +140,18 @@ def test_late_payment_restatement(spark, t_tables):
     assert Q.late_payment_restatement(spark, t_tables).where("customer_id = 1").count() == 0
 
 
-def test_contract_ingest_upsert_is_idempotent(spark, n_tables, scratch):
-    from leasebill.sources.tables_store import VersionedTable
-    table = Q.contract_ingest(spark, n_tables, scratch + "/contracts-run")
-    assert table.count() == 6
-    vt = VersionedTable(spark, scratch + "/contracts-run/contracts", table.schema, ["customer_id"])
-    assert vt.version() == 1
-    changed = table.where("customer_id = 1").withColumn("owner_name", F.lit("Renamed Test Customer"))
-    vt.upsert(changed)
-    now = vt.current()
-    assert now.count() == 6 and now.where("owner_name = 'Renamed Test Customer'").count() == 1
+def test_contract_loads_rewrite_only_what_they_change(spark, n_tables, scratch):
+    table = Q.contract_ingest(spark, n_tables, scratch)
+    stored = KeyedTable(spark, f"{scratch}/contracts", table.schema, ["customer_id"])
+    first, rows = stored.folders(), sorted(table.collect())
+    assert sorted(Q.contract_ingest(spark, n_tables, scratch).collect()) == rows and stored.folders() == first
+    changed = table.where("customer_id = 3").withColumn("owner_name", F.lit("New Name"))
+    new = table.where("customer_id = 3").withColumn("customer_id", F.lit(77).cast("long"))
+    written = stored.upsert(changed)
+    assert len(written) == 1 and {p for p, folder in stored.folders().items() if first[p] != folder} == set(written)
+    stored.upsert(new)
+    names = {r.customer_id: r.owner_name for r in stored.current().collect()}
+    assert names == {**{r.customer_id: r.owner_name for r in rows}, 3: "New Name", 77: names[77]}
 
 
 def test_payment_ingest_quarantine(spark, scratch, tmp_path_factory):
@@ -159,8 +162,9 @@ def test_payment_ingest_quarantine(spark, scratch, tmp_path_factory):
     pays.append((5, "R5", 1, "LA000000000001", TS(2026, 5, 1, 9), None, "CARD", TS(2026, 5, 1, 9)))
     write(spark, folder, [contract(1, K1)], pays)
     base = scratch + "/payments-run"
-    ledger = Q.payment_ingest(spark, folder, base)
-    assert [r.payment_id for r in ledger.collect()] == [1]
+    for _ in range(2):  # the second load finds nothing new
+        ledger = Q.payment_ingest(spark, folder, base)
+        assert [r.payment_id for r in ledger.collect()] == [1]
     quarantine = T.StructType([*schemas.PAYMENTS.fields, T.StructField("reason", T.StringType())])
     q = spark.read.schema(quarantine).parquet(base + "/payment_quarantine")
     assert sorted((r.payment_id, r.reason) for r in q.collect()) == [

@@ -16,6 +16,7 @@ from functools import lru_cache
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 END_ID = 2
+BLOCK_CHARS = 1_000_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -37,16 +38,16 @@ class Encoder:
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.controls = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.blank_sensitive, self.cached, self.known = blank_sensitive, cached, {}
 
     def _words(self, text: str) -> list[str] | None:
-        """The words of a text, or None if its white space is irregular.
+        """The words of a text, or None if its white space is irregular or it holds a control token.
 
         For a blank-sensitive vocabulary, a word keeps the line feed before
         it, and the first word has a tab in front.
         """
-        if text.replace("\n", " ").split(" ") != text.split():
+        if text.replace("\n", " ").split(" ") != text.split() or any(c in text for c in self.controls):
             return None
         if not self.blank_sensitive:
             return text.split()
@@ -59,7 +60,9 @@ class Encoder:
         return word[1:] if word[0] == "\t" else " " + word
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [array("I", e.ids).tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # In small batches, and without the places of tokens in the text: both take more memory than the ids.
+        parts = (texts[at:at + 2000] for at in range(0, len(texts), 2000))
+        return [array("I", e.ids).tobytes() for p in parts for e in self.tokenizer.encode_batch_fast(p, add_special_tokens=False)]
 
     def _learn(self, new: set[str]) -> dict[str, bytes]:
         """The ids of words; a full stop or comma after a letter is a word of its own."""
@@ -75,8 +78,18 @@ class Encoder:
         return found
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        """The ids of each text as bytes; null counts as an empty text."""
-        words = [self._words(t or "") for t in texts]
+        """The ids of each text as bytes; null counts as an empty text. Only some texts are held as words at a time."""
+        found, block, size = [], [], 0
+        for text in texts:
+            block.append(text or "")
+            size += len(block[-1])
+            if size >= BLOCK_CHARS:
+                found += self._block(block)
+                block, size = [], 0
+        return found + self._block(block)
+
+    def _block(self, texts: list[str]) -> list[bytes]:
+        words = [self._words(t) for t in texts]
         whole = iter(self._ids([t for t, w in zip(texts, words) if t and w is None]))
         found = self._learn(set().union(*(w for w in words if w)).difference(self.known))
         if len(self.known) < self.cached:

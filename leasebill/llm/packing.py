@@ -9,6 +9,7 @@ carries the list of its pieces, so no token leaves the task that encoded it.
 from __future__ import annotations
 
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,6 +27,7 @@ ITEMS_PER_TASK = 100_000
 
 _PIECE = pa.struct([("doc_id", pa.int64()), ("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()),
                     ("ids_crc32", pa.int64()), ("offset", pa.int64())])
+_NAMES = [f.name for f in _PIECE]
 _BINS = "sequence_id long, used long, pieces array<struct<doc_id:long,piece:int,start:long,length:long,ids_crc32:long,offset:long>>"
 
 
@@ -54,21 +56,24 @@ def best_fit(sizes: list[int], capacity: int) -> list[list[int]]:
     return bins
 
 
-def _packed(items: list[tuple[int, list[dict]]], capacity: int, level: int) -> pa.RecordBatch:
-    """Items (used, pieces) joined into sequences, with the places of their pieces."""
+def _packed(used: np.ndarray, pieces: pa.ListArray, capacity: int, level: int) -> pa.RecordBatch:
+    """Items (tokens used, list of pieces) joined into sequences, with the places of their pieces."""
     first = (level << 56) | (TaskContext.get().partitionId() << 32)
-    used, pieces = [], []
-    for group in best_fit([size for size, _ in items], capacity):
-        at, joined = 0, []
-        for i in group:
-            size, members = items[i]
-            joined += [m | {"offset": m["offset"] + at} for m in members] if at else members
-            at += size
-        used.append(at)
-        pieces.append(joined)
+    groups = best_fit(used.tolist(), capacity)
+    order = np.array([i for group in groups for i in group], dtype=np.int64)
+    sizes, members = used[order], np.cumsum([0, *map(len, groups)])
+    # An item begins where those before it in its sequence end.
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    shift = ends[:-1] - np.repeat(ends[members[:-1]], np.diff(members))
+    pieces = pieces.take(pa.array(order))
+    counts, flat = pieces.value_lengths().to_numpy(zero_copy_only=False), pieces.flatten()
+    columns = dict(zip(_NAMES, flat.flatten()))
+    columns["offset"] = pa.array(columns["offset"].to_numpy() + np.repeat(shift, counts))
+    joined = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], np.cumsum(counts)])[members].astype(np.int32)),
+                                      pa.StructArray.from_arrays(list(columns.values()), fields=list(_PIECE)))
     return pa.RecordBatch.from_arrays(
-        [pa.array(range(first, first + len(used)), pa.int64()), pa.array(used, pa.int64()),
-         pa.array(pieces, pa.list_(_PIECE))], ["sequence_id", "used", "pieces"])
+        [pa.array(range(first, first + len(groups)), pa.int64()), pa.array(ends[members[1:]] - ends[members[:-1]], pa.int64()), joined],
+        ["sequence_id", "used", "pieces"])
 
 
 def cut_lengths(n: int, capacity: int) -> list[int]:
@@ -88,20 +93,28 @@ def pack_documents(docs: DataFrame, vocabulary: str, capacity: int = LENGTH, nea
     end = np.array([END_ID], dtype="<u4").tobytes()
 
     def encode_and_pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, items = encoder(vocabulary).encode, []
+        # One number each per piece: all that a task keeps of its texts.
+        encode, found = encoder(vocabulary).encode, {name: array("q") for name in _NAMES}
+        no_id = array("b")
         for batch in batches:
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), encode(batch["text"].to_pylist())):
                 ids, start = ids + end, 0
                 for k, n in enumerate(cut_lengths(len(ids) // 4, capacity)):
-                    items.append((n, [{"doc_id": doc_id, "piece": k, "start": start, "length": n, "offset": 0,
-                                       "ids_crc32": zlib.crc32(ids[4 * start:4 * (start + n)])}]))
+                    values = (doc_id or 0, k, start, n, zlib.crc32(ids[4 * start:4 * (start + n)]), 0)
+                    for name, value in zip(_NAMES, values):
+                        found[name].append(value)
+                    no_id.append(doc_id is None)
                     start += n
-        yield _packed(items, capacity, 0)
+        columns = [pa.array(np.array(found[f.name], dtype=np.int64).astype(f.type.to_pandas_dtype()),
+                            mask=np.array(no_id, dtype=bool) if f.name == "doc_id" else None) for f in _PIECE]
+        alone = pa.ListArray.from_arrays(pa.array(range(len(no_id) + 1), pa.int32()), pa.StructArray.from_arrays(columns, fields=list(_PIECE)))
+        yield _packed(np.array(found["length"], dtype=np.int64), alone, capacity, 0)
 
     def pack_again(level: int):
         def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            items = [x for b in batches for x in zip(b["used"].to_pylist(), b["pieces"].to_pylist())]
-            yield _packed(items, capacity, level)
+            if (items := list(batches)):
+                items = pa.Table.from_batches(items).combine_chunks()
+                yield _packed(items["used"].to_numpy(), items["pieces"].chunk(0), capacity, level)
         return pack
 
     bins = staged(docs.select("doc_id", "text").mapInArrow(encode_and_pack, _BINS), "packed-0")

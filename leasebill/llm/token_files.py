@@ -107,6 +107,8 @@ def write_token_files(docs: DataFrame, folder: str, vocabulary: str, length: int
     is that id alone. Null ids come first; repeated ids follow each other in
     the order of their texts. An empty table writes no file.
     """
+    if encoder(vocabulary).tokenizer.get_vocab_size() > 1 << 16:
+        raise ValueError("the ids of this vocabulary need more than 16 bits")
     number = run_number(id_bounds(docs, docs_per_file))
     end = np.array([END_ID], dtype=np.uint16)
 

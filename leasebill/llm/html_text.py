@@ -119,18 +119,15 @@ def _elements(root: Node) -> list[tuple[Node, int]]:
     return found
 
 
-def _measure(node: Node, in_link: bool = False) -> tuple[int, int]:
-    """Characters of text below a node, and those inside links; kept on the nodes."""
-    chars = linked = 0
-    for c in node.children:
-        if isinstance(c, str):
-            n = len(c)
-            chars, linked = chars + n, linked + n * in_link
-        elif c.tag not in UNSEEN:
-            a, b = _measure(c, in_link or c.tag == "a")
-            chars, linked = chars + a, linked + b
-    node.chars, node.linked = chars, linked
-    return chars, linked
+def _measure(root: Node) -> None:
+    """Notes on every node the characters of text below it, and those of them inside links."""
+    found = [(root, False)]
+    for node, in_link in found:
+        found += [(c, in_link or c.tag == "a") for c in node.children if isinstance(c, Node) and c.tag not in UNSEEN]
+    for node, in_link in reversed(found):  # children come after their parents
+        own = sum(len(c) for c in node.children if isinstance(c, str))
+        inner = [c for c in node.children if isinstance(c, Node) and c.tag not in UNSEEN]
+        node.chars, node.linked = own + sum(c.chars for c in inner), own * in_link + sum(c.linked for c in inner)
 
 
 def features(node: Node) -> tuple[str, ...]:
@@ -192,22 +189,28 @@ class ContentModel:
         return [b / (a + b) for a, b in below]
 
 
-def _blocks(node: Node, content: dict[int, bool], inside: bool, out: list[list[str]]) -> None:
+def _blocks(root: Node, content: dict[int, bool], inside: bool, out: list[list[str]]) -> None:
     """Text of content blocks in page order; a new block starts wherever a block element starts or ends."""
-    for c in node.children:
-        if isinstance(c, str):
-            if inside:
-                out[-1].append(c)
-        elif c.tag in UNSEEN:
-            continue
-        elif c.tag in INLINE:
-            if c.tag == "br":
-                out[-1].append(" ")
-            _blocks(c, content, inside, out)
+    open_nodes = [(iter(root.children), inside, False)]
+    while open_nodes:
+        children, inside, is_block = open_nodes[-1]
+        for c in children:
+            if isinstance(c, str):
+                if inside:
+                    out[-1].append(c)
+            elif c.tag in INLINE:
+                if c.tag == "br":
+                    out[-1].append(" ")
+                open_nodes.append((iter(c.children), inside, False))
+                break
+            elif c.tag not in UNSEEN:
+                out.append([])
+                open_nodes.append((iter(c.children), content.get(id(c), False), True))
+                break
         else:
-            out.append([])
-            _blocks(c, content, content.get(id(c), False), out)
-            out.append([])
+            open_nodes.pop()
+            if is_block:
+                out.append([])
 
 
 def main_text(html: str | None, model: ContentModel) -> str:

@@ -90,7 +90,7 @@ def exact_duplicates(docs: DataFrame, digest=sha256) -> DataFrame:
 
 def without_duplicates(docs: DataFrame) -> DataFrame:
     """``docs`` with one row for each text, all columns kept."""
-    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "text_sha256")
-    found = docs.join(kept, (F.col("doc_id").eqNullSafe(F.col("kept_id")))
-                      & (sha256(F.coalesce("text", F.lit(""))) == F.col("text_sha256")))
-    return found.dropDuplicates(["kept_id", "text_sha256"]).select(*docs.columns)
+    kept = exact_duplicates(docs).where("kept").select(F.col("doc_id").alias("kept_id"), F.col("text_sha256").alias("kept_text"))
+    rows = docs.select("doc_id", sha256(F.coalesce("text", F.lit(""))).alias("text_sha256"), F.struct("*").alias("row"))
+    found = rows.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (F.col("text_sha256") == F.col("kept_text")))
+    return found.dropDuplicates(["doc_id", "text_sha256"]).select("row.*")

@@ -280,5 +280,5 @@ def similar_classes(docs: DataFrame) -> DataFrame:
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
     """``docs`` with only the smallest id of each class of near duplicates; rows without an id stay."""
-    kept = similar_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("kept_id")), "left_semi")
+    kept = similar_classes(docs).where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id")
+    return docs.alias("all").join(kept.alias("kept"), F.expr("all.doc_id <=> kept.doc_id"), "left_semi")

@@ -1,9 +1,10 @@
 """Mixes documents so that each domain gets its share of all tokens.
 
 A classifier fitted on labelled documents gives every document a probability
-for each domain. Distributed least squares then finds a positive rate per
-document, close to one, for which the expected tokens of the domains match
-their targets. Only a few sums per domain reach the driver in each step.
+for each domain. Projected-gradient least squares then finds a nonnegative
+rate per document, close to one, for which the expected tokens of the domains
+match their targets. Spark sums over all documents in each step; only these
+sums, one per domain, reach the driver.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ COMMON = 0.02  # share of a domain's documents that have the word
 LEAST_DOCUMENTS = 5  # that have the word, in the same domain
 SMOOTHING = 0.001  # cost of the squared weights of words
 TOLERANCE = 1e-5  # of all tokens
-SLACK = 1e-6  # weight of rates close to one against a gap to the targets
+LEAST_RATE = 0.001  # thins documents out, but keeps each of them possible
+PATIENCE = 25  # steps without a gap smaller by a hundredth, after which targets count as out of reach
 
 _log = logging.getLogger(__name__)
 
@@ -102,61 +104,63 @@ def target_tokens(mass: dict[str, float], shares: dict[str, float]) -> dict[str,
     return {d: total * s for d, s in shares.items()}
 
 
-def _rate(prices: np.ndarray, p: list[Column]) -> Column:
-    """A document's rate, given a price per domain: always above zero, and one if nothing has a price."""
-    return F.exp(-reduce(lambda a, b: a + b, [x * float(price) for x, price in zip(p, prices)]))
+def _rate(steps: list[list[float]], p: list[Column]) -> Column:
+    """A document's rate after ``steps``: each has its momentum, then what it takes off per unit of each domain."""
+    if not steps:
+        return F.lit(1.0)
+
+    def move(at: Column, step: Column) -> Column:
+        down = reduce(lambda a, b: a + b, [x * step[k + 1] for k, x in enumerate(p)])
+        new = at["rate"] + step[0] * (at["rate"] - at["before"]) - down
+        return F.struct(F.greatest(F.lit(LEAST_RATE), new).alias("rate"), at["rate"].alias("before"))
+
+    taken = F.array(*[F.array(*map(F.lit, step)) for step in steps])
+    return F.aggregate(taken, F.struct(F.lit(1.0).alias("rate"), F.lit(1.0).alias("before")), move, lambda at: at["rate"])
 
 
 def fit_rates(posteriors: DataFrame, shares: dict[str, float]) -> DataFrame:
     """Adds ``rate``: how often each document should be seen.
 
     The rates have the least squared distance between the domains' expected
-    and wanted tokens, and of all such rates they are the closest to one in
-    relative entropy, which thins documents out but drops none. They follow
-    from one price per domain, found by Newton steps that are halved until
-    they help. Documents with the same probabilities have the same rate and
-    are summed up beforehand. Targets that no rates can meet are logged.
+    and wanted tokens, found by projected gradient steps with momentum that
+    start at a rate of one: a step moves each rate against the gaps of its
+    domains and lifts it back to ``LEAST_RATE`` where it falls below. Gaps are
+    weighed by the inverse of the domains' common tokens, so that the first
+    step already closes them unless it has to lift a rate. Documents with the
+    same probabilities have the same rate and are summed up beforehand.
+    Targets that no rates can meet are logged; the rates then come as close
+    as they can.
     """
     domains = list(shares)
     p = [F.col(f"p_{d}") for d in domains]
     alike = staged(posteriors.groupBy(*p).agg(F.sum("tokens").alias("tokens")), "alike-posteriors")
-    pairs = [(a, b) for a in range(len(p)) for b in range(a, len(p))]
-
-    def sums(prices: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-        """Expected tokens in all and per domain, and how those per domain fall with the prices."""
-        seen = F.col("tokens") * _rate(prices, p)
-        whole, *rest = alike.agg(*[F.coalesce(F.sum(seen * x), F.lit(0.0)) for x in (
-            F.lit(1.0), *p, *[p[a] * p[b] for a, b in pairs])]).first()
-        slopes = np.zeros((len(p), len(p)))
-        for (a, b), value in zip(pairs, rest[len(p):]):
-            slopes[a, b] = slopes[b, a] = value
-        return whole, np.array(rest[:len(p)]), slopes
-
-    prices = np.zeros(len(p))
-    total, now, slopes = sums(prices)
+
+    def sums(*values: Column) -> np.ndarray:
+        return np.array(alike.agg(*[F.coalesce(F.sum(F.col("tokens") * v), F.lit(0.0)) for v in values]).first(), dtype=float)
+
+    common = sums(*[a * b for a in p for b in p]).reshape(len(p), len(p))
+    now = before = sums(*p)
+    total = now.sum()
     if not total:
         return posteriors.withColumn("rate", F.lit(1.0))
     wanted = np.array(list(target_tokens(dict(zip(domains, now.tolist())), shares).values()))
-    slack = SLACK * total
-    cost = lambda whole, at: whole + at @ wanted + slack / 2 * at @ at
-    whole = total
-    while np.abs(uphill := wanted - now + slack * prices).max() > TOLERANCE * total:
-        step, length = -np.linalg.solve(slopes + slack * np.eye(len(p)), uphill), 1.0
-        while True:
-            tried = prices + length * step
-            after = sums(tried)
-            if cost(after[0], tried) <= cost(whole, prices) + 1e-4 * length * (uphill @ step):
-                break
-            length /= 2
-            if length < 1e-9:  # no better prices within the precision of the sums
-                break
-        if length < 1e-9:
-            break
-        prices, (whole, now, slopes) = tried, after
+    wanted[now == 0] = 0
+    weights = np.linalg.pinv(common, hermitian=True)
+    cost = lambda at: (at - wanted) @ weights @ (at - wanted)
+    steps, pace, least, since = [], 1.0, np.inf, 0
+    while np.abs(now - wanted).max() > TOLERANCE * total and since < PATIENCE:
+        faster = (1 + np.sqrt(1 + 4 * pace * pace)) / 2
+        momentum = (pace - 1) / faster
+        ahead = now + momentum * (now - before)
+        steps.append([float(momentum), *(weights @ (ahead - wanted)).tolist()])
+        before, now = now, sums(*[_rate(steps, p) * x for x in p])
+        # Momentum that leads away from the targets starts anew.
+        pace = faster if cost(now) <= cost(before) else 1.0
+        least, since = (cost(now), 0) if cost(now) < 0.99 * least else (least, since + 1)
     for domain, has, wants in zip(domains, now, wanted):
         if abs(has - wants) > 1e-3 * total:
             _log.warning("Domain %s gets %.0f expected tokens; its target of %.0f is out of reach", domain, has, wants)
-    return posteriors.withColumn("rate", _rate(prices, p))
+    return posteriors.withColumn("rate", _rate(steps, p))
 
 
 def copies(rate: Column, favoured: Column) -> Column:
@@ -183,5 +187,6 @@ def mix_documents(docs: DataFrame, labels: DataFrame, shares: dict[str, float] =
 def mixed(docs: DataFrame, labels: DataFrame, shares: dict[str, float] = TARGET_SHARES) -> DataFrame:
     """``docs`` with every document as often as its rate asks, all columns kept."""
     drawn = mix_documents(docs, labels, shares).groupBy(F.col("doc_id").alias("mixed_id")).agg(F.max("copies").alias("copies"))
-    found = docs.join(drawn, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).where("copies > 0")
-    return found.select(*docs.columns, F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select(*docs.columns)
+    rows = docs.select("doc_id", F.struct("*").alias("row"))
+    found = rows.join(drawn, F.col("doc_id").eqNullSafe(F.col("mixed_id"))).where("copies > 0")
+    return found.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")

@@ -8,11 +8,13 @@ more to look up but demands more matches. The search narrows in steps:
    cost of comparison, and the set stays only if so many shingles of the
    prefix occur in other sets as any partner would have to share.
 2. The sets that stay are ordered by their shingles' frequency, rarest first.
-   Short prefixes of these give the candidates.
-3. Candidates gather around the first set that has most of their prefix, and
-   are compared with it. Sets that resemble it are linked through it; only
-   the others are compared with the rest of the family, in blocks, and with
-   sets of other families that share a prefix shingle.
+   The frequencies estimate how many candidates a prefix brings. Where these
+   would cost much to compare, the prefix is lengthened, and a candidate has
+   to share one more shingle of it for each place that it is longer.
+3. Candidates gather around the first set that has most of their shortest
+   prefix, and are compared with it. Sets that resemble it are linked through
+   it; only the others are compared with the rest of the family, in blocks,
+   and with those sets of other families that share enough of the prefix.
 4. Links are joined into classes, each named by its smallest document id.
 """
 
@@ -35,6 +37,7 @@ PERCENT = 80
 TOKENS_PER_TASK = 400_000
 BLOCK = 256
 BROADCAST_IDS = 2_000_000
+COMPARISON = 0.1  # cost of comparing a candidate, per shingle, against looking up one shared shingle
 
 
 def least_overlap(n):
@@ -128,7 +131,13 @@ def shingled(docs: DataFrame) -> DataFrame:
 
 
 def rare_prefixes(sets: DataFrame) -> DataFrame:
-    """Shared shingles in each set's prefix, rarest first: doc_id, token, n and the set's number of shared shingles."""
+    """Shared shingles in each set's prefix: doc_id, token, n, shared (the set's shingles that others have),
+    early (whether the shortest prefix has the token) and demanded (how many a candidate must share).
+
+    A prefix for m matches has m - 1 shingles more than the shortest one. Of
+    the candidates looked up through it, at most one in m can share m
+    shingles, which gives the estimated cost; m is chosen to make it least.
+    """
     parts = max(1, (sets.agg(F.sum("n")).first()[0] or 0) // TOKENS_PER_TASK + 1)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,9 +155,12 @@ def rare_prefixes(sets: DataFrame) -> DataFrame:
     ranked = found.withColumns({"shared": F.count(F.lit(1)).over(own),
                                 "rank": F.row_number().over(own.orderBy("held", "token"))})
     # Shingles that no other set has come first and match nothing.
-    prefix = F.expr(f"n - cast(ceil(n * {PERCENT} / 100) as long) + 1 - (n - shared)")
-    return ranked.join(sets.select("doc_id", "n"), "doc_id").where(F.col("rank") <= prefix) \
-        .select("doc_id", "token", "n", "shared")
+    matches = F.col("rank") + F.ceil(F.col("n") * PERCENT / 100) - F.col("shared")
+    met = F.sum(F.col("held") - 1).over(own.orderBy("held", "token").rowsBetween(Window.unboundedPreceding, 0))
+    priced = ranked.join(sets.select("doc_id", "n"), "doc_id").withColumns({"matches": matches, "met": met})
+    cost = F.when(F.col("matches") >= 1, F.col("met") * (1 + COMPARISON * F.col("n") / F.col("matches")))
+    chosen = priced.withColumn("demanded", F.min(F.when(cost.isNotNull(), F.struct(cost, "matches"))).over(own)["matches"])
+    return chosen.where("matches <= demanded").select("doc_id", "token", "n", "shared", (F.col("matches") <= 1).alias("early"), "demanded")
 
 
 def _linked(a: np.ndarray, b: np.ndarray) -> bool:
@@ -163,7 +175,8 @@ def linked(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def families(prefixes: DataFrame) -> DataFrame:
-    """doc_id and family: the smallest id that holds most of the document's prefix shingles."""
+    """doc_id and family: the smallest id that holds most of the document's shortest prefix."""
+    prefixes = prefixes.where("early")
     first = prefixes.groupBy("token").agg(F.min("doc_id").alias("family"))
     votes = prefixes.select("doc_id", "token").join(first, "token").groupBy("doc_id", "family").count()
     return votes.groupBy("doc_id").agg(F.max(F.struct("count", -F.col("family"))).alias("m")) \
@@ -216,7 +229,7 @@ def _within_families(members: DataFrame) -> DataFrame:
 
 
 def _across_families(prefixes: DataFrame, members: DataFrame) -> DataFrame:
-    """Links between sets of different families that share a prefix shingle."""
+    """Links between sets of different families that share as many prefix shingles as one of them demands."""
     placed = prefixes.join(members.select("doc_id", "family"), "doc_id")
     mixed = placed.groupBy("token").agg(F.min("family").alias("x"), F.max("family").alias("y")).where("x != y").select("token")
     placed = placed.join(mixed, "token")
@@ -225,7 +238,9 @@ def _across_families(prefixes: DataFrame, members: DataFrame) -> DataFrame:
     able = F.expr(f"(100 + {PERCENT}) * least(a.shared, b.shared) >= {PERCENT} * (a.n + b.n)")
     pairs = a.join(b, (F.col("a.token") == F.col("b.token")) & (F.col("a.doc_id") < F.col("b.doc_id"))
                    & (F.col("a.family") != F.col("b.family")) & able)
-    pairs = pairs.select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct()
+    pairs = pairs.groupBy(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).agg(
+        F.count(F.lit(1)).alias("matches"), F.min(F.least("a.demanded", "b.demanded")).alias("demanded")) \
+        .where("matches >= demanded").select("a", "b")
     one = members.select(F.col("doc_id").alias("a"), F.col("shingles").alias("s"))
     two = members.select(F.col("doc_id").alias("b"), F.col("shingles").alias("t"))
     return pairs.join(one, "a").join(two, "b").where(linked("s", "t")).select("a", "b")

@@ -135,11 +135,12 @@ def fit_rates(posteriors: DataFrame, shares: dict[str, float]) -> DataFrame:
     p = [F.col(f"p_{d}") for d in domains]
     alike = staged(posteriors.groupBy(*p).agg(F.sum("tokens").alias("tokens")), "alike-posteriors")
 
-    def sums(*values: Column) -> np.ndarray:
-        return np.array(alike.agg(*[F.coalesce(F.sum(F.col("tokens") * v), F.lit(0.0)) for v in values]).first(), dtype=float)
+    def sums(steps: list[list[float]], *values: Column) -> np.ndarray:
+        seen = alike.select(*p, (F.col("tokens") * _rate(steps, p)).alias("seen"))
+        return np.array(seen.agg(*[F.coalesce(F.sum(F.col("seen") * v), F.lit(0.0)) for v in values]).first(), dtype=float)
 
-    common = sums(*[a * b for a in p for b in p]).reshape(len(p), len(p))
-    now = before = sums(*p)
+    common = sums([], *[a * b for a in p for b in p]).reshape(len(p), len(p))
+    now = before = sums([], *p)
     total = now.sum()
     if not total:
         return posteriors.withColumn("rate", F.lit(1.0))
@@ -153,7 +154,7 @@ def fit_rates(posteriors: DataFrame, shares: dict[str, float]) -> DataFrame:
         momentum = (pace - 1) / faster
         ahead = now + momentum * (now - before)
         steps.append([float(momentum), *(weights @ (ahead - wanted)).tolist()])
-        before, now = now, sums(*[_rate(steps, p) * x for x in p])
+        before, now = now, sums(steps, *p)
         # Momentum that leads away from the targets starts anew.
         pace = faster if cost(now) <= cost(before) else 1.0
         least, since = (cost(now), 0) if cost(now) < 0.99 * least else (least, since + 1)

@@ -46,6 +46,7 @@ LOGS = {"totals": (schemas.RUNNING_TOTALS, HOUR_KEY), "instructions": (schemas.L
         "collections": (schemas.COLLECTIONS, ["window_start", "channel"])}
 # What closes hours: rows read from files, and the clock.
 FILES, CLOCK, TOTALS = "files", "clock", "totals"
+BYTES_PER_BATCH = 1 << 30
 
 
 def collections_by_channel(ledger: DataFrame) -> DataFrame:
@@ -142,15 +143,16 @@ class PaymentPipeline:
 
     # ------------------------------------------------------------ driving
 
-    def start(self, landing: str, checkpoint: str, files_per_batch: int = 1) -> list:
+    def start(self, landing: str, checkpoint: str, files_per_batch: int | None = None) -> list:
         """Starts the two streams over ``landing``, to run until stopped; returns their queries."""
         with state_on_disk(self.spark):
             return [stream.trigger(processingTime="1 minute").start()
                     for stream in (self._payments(landing, checkpoint, files_per_batch), self._customers(checkpoint))]
 
-    def _payments(self, landing: str, checkpoint: str, files_per_batch: int):
-        stream = (self.spark.readStream.schema(schemas.PAYMENTS)
-                  .option("maxFilesPerTrigger", files_per_batch).parquet(landing))
+    def _payments(self, landing: str, checkpoint: str, files_per_batch: int | None):
+        # By size, unless told otherwise: a batch has a price of its own, however small its files are.
+        most = ("maxFilesPerTrigger", files_per_batch) if files_per_batch else ("maxBytesPerTrigger", BYTES_PER_BATCH)
+        stream = self.spark.readStream.schema(schemas.PAYMENTS).option(*most).parquet(landing)
         return stream.writeStream.foreachBatch(self.take_payments).option("checkpointLocation", f"{checkpoint}/payments")
 
     def _customers(self, checkpoint: str):
@@ -158,7 +160,7 @@ class PaymentPipeline:
         return (totals.changed_totals(additions).writeStream.outputMode("update").foreachBatch(self.follow_customers)
                 .option("checkpointLocation", f"{checkpoint}/customers"))
 
-    def run_available(self, landing: str, checkpoint: str, files_per_batch: int = 1) -> None:
+    def run_available(self, landing: str, checkpoint: str, files_per_batch: int | None = None) -> None:
         """Processes every file that has landed, then stops."""
         self._payments(landing, checkpoint, files_per_batch).trigger(availableNow=True).start().awaitTermination()
         with state_on_disk(self.spark):

@@ -42,6 +42,7 @@ QUARANTINE = T.StructType([*schemas.PAYMENTS.fields, T.StructField("reason", T.S
 LEDGER = T.StructType([*schemas.PAYMENTS.fields, T.StructField("run", T.LongType()), T.StructField("paid_month", T.DateType())])
 HOUR_KEY = ["customer_id", "payment_hour"]
 WINDOW_VALUES = ["light_start_date", "light_end_date", "days_of_light", "activates"]
+TOTAL_VALUES = ["last_payment_date", "cumulative_paid_before", "cumulative_paid_so_far"]
 LOGS = {"totals": (schemas.RUNNING_TOTALS, HOUR_KEY), "instructions": (schemas.LIGHT_WINDOWS, HOUR_KEY),
         "collections": (schemas.COLLECTIONS, ["window_start", "channel"])}
 # What closes hours: rows read from files, and the clock.
@@ -111,7 +112,8 @@ class PaymentPipeline:
         """Logs the changed totals of one micro-batch and the instructions that follow from them."""
         with self._one_at_a_time:
             run = self.journal.claim(TOTALS, batch_id)
-            self.journal.append("totals", totals.cumulative(batch), run)
+            now = totals.cumulative(totals.running_totals(batch))
+            self.journal.append("totals", self._changed("totals", now, TOTAL_VALUES), run)
             self._instruct(run, TOTALS, self.journal.through(FILES, CLOCK))
             if batch_id and batch_id % self.compact_every == 0:
                 self.journal.compact()
@@ -135,12 +137,15 @@ class PaymentPipeline:
         rows = self.journal.latest("totals", keep_run=True).where(end <= lit_ntz(through))
         rows = (rows if before is None else rows.where(due)).drop("run")
         windows = activation.light_windows(ledger_ops.payment_coverage(rows, self.terms, self.policy), self.policy)
-        told = self.journal.latest("instructions").select(*HOUR_KEY, F.struct(*WINDOW_VALUES).alias("_told"))
-        changed = (windows.select(*HOUR_KEY, *WINDOW_VALUES).join(told, HOUR_KEY, "left")
-                   .where(~F.col("_told").eqNullSafe(F.struct(*WINDOW_VALUES))).drop("_told"))
-        self.journal.append("instructions", changed, run)
+        self.journal.append("instructions", self._changed("instructions", windows, WINDOW_VALUES), run)
         self.journal.finish(run, source, through)
 
+    def _changed(self, log: str, rows: DataFrame, values: list[str]) -> DataFrame:
+        """Those of ``rows`` that say something else than the last row of their hour in ``log``."""
+        told = self.journal.latest(log).select(*HOUR_KEY, F.struct(*values).alias("_told"))
+        return (rows.select(*HOUR_KEY, *values).join(told, HOUR_KEY, "left")
+                .where(~F.col("_told").eqNullSafe(F.struct(*values))).drop("_told"))
+
     # ------------------------------------------------------------ driving
 
     def start(self, landing: str, checkpoint: str, files_per_batch: int | None = None) -> list:
@@ -157,7 +162,7 @@ class PaymentPipeline:
 
     def _customers(self, checkpoint: str):
         additions = self.spark.readStream.schema(schemas.ADDED).parquet(self.path("added/run=*"))
-        return (totals.changed_totals(additions).writeStream.outputMode("update").foreachBatch(self.follow_customers)
+        return (totals.paid_so_far(additions).writeStream.outputMode("update").foreachBatch(self.follow_customers)
                 .option("checkpointLocation", f"{checkpoint}/customers"))
 
     def run_available(self, landing: str, checkpoint: str, files_per_batch: int | None = None) -> None:

@@ -1,56 +1,19 @@
 """Running totals per customer, kept as keyed state of a stream.
 
 The stream reads what newly arrived payments add to each customer and clock
-hour. The state of a customer holds the amount of every hour paid in so far: a
-size set by the calendar, not by the number of payments. An amount for an old
-hour changes that hour's totals and all later ones, and only these are given
-out again.
+hour. The state of a customer holds these additions: one entry for every hour
+and batch in which the customer's payments arrived. A customer without new
+payments costs a batch nothing.
 """
 
 from __future__ import annotations
 
-import bisect
-import itertools
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 from leasebill.functions.dates import lit_ntz
 from leasebill.functions.money import money
 
-STATE = "hours array<bigint>, cents array<bigint>, last_paid array<bigint>"
-TOTALS = "customer_id long, hour long, last_paid long, before long, so_far long"
-
-
-class RunningTotals(StatefulProcessor):
-    def init(self, handle: StatefulProcessorHandle) -> None:
-        self.paid = handle.getValueState("paid", STATE)
-
-    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
-        held = self.paid.get() if self.paid.exists() else ([], [], [])
-        hours, cents, last = (list(x) for x in held)
-        first = None
-        for row in itertools.chain.from_iterable(part.itertuples(index=False) for part in rows):
-            at = bisect.bisect_left(hours, row.hour)
-            if at == len(hours) or hours[at] != row.hour:
-                hours.insert(at, int(row.hour))
-                cents.insert(at, 0)
-                last.insert(at, 0)
-            cents[at] += int(row.cents)
-            last[at] = max(last[at], int(row.last_paid))
-            first = hours[at] if first is None else min(first, hours[at])
-        self.paid.update((hours, cents, last))
-        at = bisect.bisect_left(hours, first)
-        so_far = list(itertools.accumulate(cents))[at:]
-        yield pd.DataFrame({"customer_id": key[0], "hour": hours[at:], "last_paid": last[at:],
-                            "before": [t - c for t, c in zip(so_far, cents[at:])], "so_far": so_far})
-
-    def close(self) -> None:
-        pass
-
 
 def added(hourly: DataFrame) -> DataFrame:
     """Hourly buckets (see ``hourly_buckets``) as the stream reads them."""
@@ -60,9 +23,17 @@ def added(hourly: DataFrame) -> DataFrame:
                          since("MICROSECOND", "last_payment_date").alias("last_paid"))
 
 
-def changed_totals(additions: DataFrame) -> DataFrame:
-    """The streaming totals of all hours that ``additions``, a stream of ``added`` rows, changes."""
-    return additions.groupBy("customer_id").transformWithStateInPandas(RunningTotals(), TOTALS, "Update", "None")
+def paid_so_far(additions: DataFrame) -> DataFrame:
+    """All that was ever added for each customer in ``additions``, a stream of ``added`` rows."""
+    return additions.groupBy("customer_id").agg(F.collect_list(F.struct("hour", "cents", "last_paid")).alias("paid"))
+
+
+def running_totals(paid: DataFrame) -> DataFrame:
+    """The totals before and after every hour of the customers in ``paid``, a batch of ``paid_so_far``."""
+    hours = (paid.select("customer_id", F.inline("paid")).groupBy("customer_id", "hour")
+             .agg(F.sum("cents").alias("cents"), F.max("last_paid").alias("last_paid")))
+    upto = Window.partitionBy("customer_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (hours.withColumn("so_far", F.sum("cents").over(upto)).withColumn("before", F.col("so_far") - F.col("cents")))
 
 
 def cumulative(totals: DataFrame) -> DataFrame:

@@ -79,3 +79,13 @@ def test_a_stop_within_a_batch_loses_and_repeats_nothing(spark, scratch, monkeyp
     assert pipe.ledger().count() == 7
     rows = [tuple(r)[:-1] for r in pipe.journal.read("instructions").collect()]
     assert len(rows) == len(set(rows))
+
+
+def test_small_files_that_wait_together_are_one_batch(spark, scratch):
+    landing = Landing(spark, scratch)
+    for day in (1, 2, 3, 4):
+        landing.land(fx.payment(1, TS(2025, 3, day, 9, 30), 1000))
+    pipe = landing.run()
+    assert pipe.ledger().count() == 4
+    assert _told(pipe) == landing.expected(TS(2025, 3, 4, 9, 30)) and len(_told(pipe)) == 3
+    assert {r.number for r in pipe.journal._runs() if r.source == "files" and r.number >= 0} == {0}

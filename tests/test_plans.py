@@ -6,6 +6,8 @@ from __future__ import annotations
 import pytest
 
 import support
+from leasebill import schemas
+from leasebill.operators import ledger
 from leasebill.plans import queries as Q
 
 JOBS = ["light_windows", "payment_trigger", "grace_trigger", "bill_statements", "lifecycle_messages",
@@ -43,3 +45,11 @@ def test_price_plan_is_the_only_forced_broadcast(spark):
     b = Book(spark, support.data_dir("sf0.001"))
     logical = b.terms._jdf.queryExecution().optimizedPlan().toString()
     assert logical.count("broadcast") <= 1
+
+
+def test_payment_buckets_hold_one_group_at_a_time(spark):
+    rows = spark.createDataFrame([], schemas.PAYMENTS)
+    hourly = ledger.hourly_buckets(rows, spark.createDataFrame([], "customer_id long"))
+    for df in (hourly, ledger.daily_from_hourly(hourly)):
+        plan = _plan(df)
+        assert "SortAggregate" in plan and "HashAggregate" not in plan

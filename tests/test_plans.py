@@ -4,6 +4,7 @@ window over an unpartitioned input, scans read only the columns they need."""
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 
@@ -64,6 +65,13 @@ def test_amounts_by_hour_are_summed_in_order_where_times_are_unused(spark):
     assert "SortAggregate" in plan and "HashAggregate" not in plan
 
 
+def test_months_are_rolled_up_from_hours_without_days_between(spark):
+    plan = _plan(Q.monthly_payments(spark, support.data_dir("sf0.001")))
+    keys = {key for key in re.findall(r"SortAggregate\(key=\[(.*?)\]", plan) if "customer_id" in key}
+    # Copies of a payment, its hour, its month.
+    assert len(keys) == 3
+
+
 def test_portfolio_reads_payments_once(spark):
     plan = _plan(Q.portfolio_at_risk(spark, support.data_dir("sf0.001")))
     assert sum("payments.parquet" in line for line in plan.splitlines()) == 1
